@@ -75,16 +75,19 @@ def classification_report(cm: DataFrame, class_names: dict[int, str]) -> DataFra
     def wavg(a, b):
         return safe_ratio(F.col(a) * F.col("n0") + F.col(b) * F.col("n1"), F.col("total"), 0.0)
 
+    def row(label, precision, recall, f1_score, support):
+        return F.struct(F.lit(label).alias("label"), precision.cast("double").alias("precision"),
+                        recall.cast("double").alias("recall"), f1_score.cast("double").alias("f1_score"),
+                        support.cast("bigint").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit(class_names[0]).alias("label"), F.col("p0").alias("precision"),
-                 F.col("r0").alias("recall"), F.col("f0").alias("f1_score"), F.col("n0").alias("support")),
-        F.struct(F.lit(class_names[1]), F.col("p1"), F.col("r1"), F.col("f1"), F.col("n1")),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 F.col("acc"), F.col("total")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("total")),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"),
-                 F.col("total")),
+        row(class_names[0], F.col("p0"), F.col("r0"), F.col("f0"), F.col("n0")),
+        row(class_names[1], F.col("p1"), F.col("r1"), F.col("f1"), F.col("n1")),
+        row("accuracy", none, none, F.col("acc"), F.col("total")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("total")),
+        row("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), F.col("total")),
     )
     return (wide.select(F.explode(rows).alias("r")).select("r.*")
             .select("label", "precision", "recall", "f1_score",
