@@ -9,8 +9,14 @@ in the cluster's shared checkpoint folder (see ``carestat.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carestat import domain
+from carestat.ml import features as fx
+from carestat.ml import roundtrip, scoring, training
+from carestat.operators.metrics import classification_report
 from carestat.plans import charts, cleaning, dashboard, reports, risk
+from carestat.session import job_dir
 from carestat.plans.cleaning import CleanTables
 from carestat.sources.tables import read_raw_tables, read_table
 
@@ -194,3 +200,97 @@ def risk_score_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 
 def risk_score_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_classification_report(_scored_risk(spark, data_dir))
+
+
+# Readmission models
+
+
+def _run(spark: SparkSession, data_dir: str):
+    return training.training_run(_clean(spark, data_dir), (id(spark), data_dir))
+
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.build_features(_clean(spark, data_dir))
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.category_codes(build_features(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.class_balance(build_features(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.stratified_split(build_features(spark, data_dir))
+
+
+def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = stratified_split(spark, data_dir)
+    return split.where(F.col("split") == "train").drop("split")
+
+
+def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = build_features(spark, data_dir)
+    return fx.scaling_stats(fx.encode(_train_rows(spark, data_dir), fx.category_codes(features)))
+
+
+def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.balanced_weights(_train_rows(spark, data_dir))
+
+
+def logistic_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).scores[domain.LOGISTIC_REGRESSION]
+
+
+def decision_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).scores[domain.DECISION_TREE]
+
+
+def random_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).scores[domain.RANDOM_FOREST]
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir).comparison
+
+
+def model_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.model_metrics_long(_run(spark, data_dir).comparison)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.feature_importance(_run(spark, data_dir))
+
+
+def best_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.best_model_confusion_matrix(_run(spark, data_dir))
+
+
+def best_model_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    cm = training.best_model_confusion_matrix(_run(spark, data_dir)).drop("model")
+    return classification_report(cm, domain.CLASS_NAMES)
+
+
+def _saved_bundle(spark: SparkSession, data_dir: str) -> str:
+    path = job_dir(spark, "model_bundle")
+    scoring.save_bundle(_run(spark, data_dir), path)
+    return path
+
+
+def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return roundtrip.bundle_roundtrip(run, _saved_bundle(spark, data_dir))
+
+
+def score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    bundle = scoring.load_bundle(spark, _saved_bundle(spark, data_dir))
+    return scoring.score_cases(bundle, read_table(spark, data_dir, "scoring_cases"),
+                               read_table(spark, data_dir, "departments"))
+
+
+def batch_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    bundle = scoring.load_bundle(spark, _saved_bundle(spark, data_dir))
+    out = job_dir(spark, "batch_scores")
+    scoring.batch_score(bundle.model, build_features(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
