@@ -15,7 +15,9 @@ from carestat import domain
 from carestat.ml import features as fx
 from carestat.ml import roundtrip, scoring, training
 from carestat.operators.metrics import classification_report
-from carestat.plans import charts, cleaning, dashboard, reports, risk
+from carestat.plans import approx, charts, cleaning, dashboard, defects, jobs, merge, reports, risk
+from carestat.schemas import ADMISSIONS
+from carestat.sources.csv import csv_roundtrip
 from carestat.session import job_dir
 from carestat.plans.cleaning import CleanTables
 from carestat.sources.tables import read_raw_tables, read_table
@@ -294,3 +296,70 @@ def batch_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "batch_scores")
     scoring.batch_score(bundle.model, build_features(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Feeds, stored tables and whole jobs
+
+
+def admissions_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.merge_upsert(spark, read_table(spark, data_dir, "admissions"), merge.DEFAULT_CUTOFF,
+                              job_dir(spark, "admissions_current"))
+
+
+def csv_ingest_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_roundtrip(read_table(spark, data_dir, "admissions"), job_dir(spark, "admissions_csv"), ADMISSIONS)
+
+
+def load_clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.load_clean_tables(read_raw_tables(spark, data_dir), job_dir(spark, "clean_tables"))
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = job_dir(spark, "clean_tables")
+    jobs.load_clean_tables(read_raw_tables(spark, data_dir), tables)
+    return jobs.analysis_report(jobs.read_clean_tables(spark, tables), job_dir(spark, "analysis_report"))
+
+
+def eda_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.eda_chart_datasets(_clean(spark, data_dir), job_dir(spark, "eda_charts"))
+
+
+def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.dashboard_panels(_clean(spark, data_dir), job_dir(spark, "dashboard_panels"),
+                                 extra={"scored_cases": score_cases(spark, data_dir)})
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.adhoc_sql(_clean(spark, data_dir), jobs.EXAMPLE_ADHOC_SQL)
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.preview_rows(clean_admissions(spark, data_dir))
+
+
+# Defect injection and approximate aggregates
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return defects.inject_duplicates(current_admissions(spark, data_dir), "admission_id")
+
+
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return defects.inject_nulls(current_admissions(spark, data_dir), "admission_id", "billing_amount")
+
+
+def inject_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return defects.inject_sentinel(read_table(spark, data_dir, "patients"), "patient_id", "age", -1)
+
+
+def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_patients(clean_admissions(spark, data_dir))
+
+
+def approx_department_bill_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_department_bill_median(current_admissions(spark, data_dir))
+
+
+def approx_stay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_stay_quartiles(clean_admissions(spark, data_dir),
+                                        read_table(spark, data_dir, "departments"))
