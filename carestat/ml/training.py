@@ -36,6 +36,9 @@ FOREST_TREES = 200
 FOREST_DEPTH = 8
 TREE_DEPTH = 6
 LOGISTIC_MAX_ITER = 1000
+# Memory for node statistics per pass: more nodes of the 200 trees are split
+# per pass over the data, so fewer passes are needed.
+FOREST_NODE_MEMORY_MB = 1024
 
 
 @dataclass
@@ -89,9 +92,10 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     spark: SparkSession = t.admissions.sparkSession
     shared_dir(spark)  # make sure checkpoints have a home
     features = fx.build_features(t)
-    codes = fx.category_codes(features)
-    codes_rows = fx.collect_codes(codes)
     split = fx.stratified_split(features).checkpoint(eager=True)
+    # codes are fitted on every row of the training table, before the split is used
+    codes = fx.category_codes(split.drop("split"))
+    codes_rows = fx.collect_codes(codes)
     encoder = encoder_stage(codes_rows)
 
     train = split.where(F.col("split") == "train").drop("split")
@@ -101,7 +105,10 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     scaling = fx.scaling_stats(encoded_train.select(*[F.col(f"f_{c}").alias(c) for c in FEATURES]))
     stats_rows = [(r.feature, r.mean, r.scale) for r in scaling.collect()]  # nine rows
     scaler = SQLTransformer(statement=fx.scale_sql(stats_rows))
+    # spread the training rows over every core: the fits make many passes over them
+    parts = max(spark.sparkContext.defaultParallelism, split.rdd.getNumPartitions())
     weighted = (encoded_train.join(F.broadcast(weights.select(LABEL, "weight")), on=LABEL, how="inner")
+                .repartition(parts)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     n_train = weighted.count()
 
@@ -118,6 +125,7 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     rf_model = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                       numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, impurity="gini",
                                       featureSubsetStrategy="sqrt", bootstrap=True,
+                                      maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True,
                                       seed=TREE_SEED).fit(tree_input)
     weighted.unpersist()
 

@@ -8,7 +8,7 @@ buckets so that no single task sorts the whole score table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestat.functions.columns import safe_ratio
@@ -94,19 +94,32 @@ def classification_report(cm: DataFrame, class_names: dict[int, str]) -> DataFra
                     F.col("support").cast("bigint").alias("support")))
 
 
-def running_totals(df: DataFrame, order: str, values: list[str], buckets: int = 1024) -> DataFrame:
+RANGE_BUCKETS = 256
+
+
+def _range_of(value: Column, cuts: list, lo: int = 0, hi: int | None = None) -> Column:
+    """Index of the range of ``value`` among sorted ``cuts`` (a balanced tree of comparisons)."""
+    hi = len(cuts) if hi is None else hi
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(value <= F.lit(cuts[mid]), _range_of(value, cuts, lo, mid)) \
+        .otherwise(_range_of(value, cuts, mid + 1, hi))
+
+
+def running_totals(df: DataFrame, order: str, values: list[str], buckets: int = RANGE_BUCKETS) -> DataFrame:
     """Add ``<v>_before``: the sum of ``v`` over rows with a smaller ``order``.
 
-    ``order`` must be distinct per row. Rows are cut into ranges by
-    approximate quantiles of ``order``; totals per range (at most
-    ``buckets`` rows) give each range its offset, and each range is then
-    summed on its own, so the work spreads over ``buckets`` tasks.
+    ``order`` must be distinct per row. Rows are cut into ranges at
+    approximate quantiles of ``order`` (at most ``buckets - 1`` cut values,
+    fetched once so every use of the ranges agrees); totals per range give
+    each range its offset, and each range is then summed on its own, so the
+    work spreads over up to ``buckets`` tasks.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(order, probs, 10000).alias("_cuts"))
-    bucketed = (df.crossJoin(F.broadcast(cuts))
-                .withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col(order))))
-                .drop("_cuts"))
+    found = df.agg(F.percentile_approx(order, probs, 10000)).first()[0]
+    cuts = sorted(set(found or []))
+    bucketed = df.withColumn("_range", _range_of(F.col(order), cuts))
     totals = bucketed.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     offsets = totals.select(
         "_range",
@@ -114,6 +127,7 @@ def running_totals(df: DataFrame, order: str, values: list[str], buckets: int =
             Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
           .alias(f"_o_{v}") for v in values])
     within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # at most ``buckets`` rows
     out = bucketed.join(F.broadcast(offsets), on="_range", how="inner")
     for v in values:
         out = out.withColumn(f"{v}_before",
@@ -131,9 +145,7 @@ def roc_auc(scored: DataFrame, label: str, score: str) -> DataFrame:
     wins = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.lit(0.5) * F.col("neg"))
     agg = ranked.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
                      F.sum(wins).alias("_wins"))
-    spark: SparkSession = scored.sparkSession
-    empty = spark.createDataFrame([(0,)], "z int")
-    return (empty.crossJoin(agg).select(
+    return (agg.select(
         F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce("negatives", F.lit(0)).cast("bigint").alias("negatives"),
         F.try_divide(F.col("_wins"), F.col("positives").cast("double") * F.col("negatives"))
