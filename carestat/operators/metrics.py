@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestat.functions.columns import safe_ratio
+from carestat.session import shared_dir
 
 _CELLS = [(0, 0), (0, 1), (1, 0), (1, 1)]
 
@@ -137,10 +138,14 @@ def running_totals(df: DataFrame, order: str, values: list[str], buckets: int =
 
 def roc_auc(scored: DataFrame, label: str, score: str) -> DataFrame:
     """One row: positives, negatives and the exact ROC area (ties count one half)."""
+    shared_dir(scored.sparkSession)
+    # The distinct-score table is far smaller than the scored rows; it is
+    # checkpointed once because both the range cuts and the sums read it.
     per_score = (scored.where(F.col(score).isNotNull())
                  .groupBy(score)
                  .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
-                      F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg")))
+                      F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"))
+                 .checkpoint(eager=True))
     ranked = running_totals(per_score, score, ["neg"])
     wins = F.col("pos").cast("double") * (F.col("neg_before").cast("double") + F.lit(0.5) * F.col("neg"))
     agg = ranked.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),

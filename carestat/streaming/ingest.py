@@ -121,3 +121,17 @@ def stream_monthly_trend(spark: SparkSession, source_dir: str, state_root: str,
         return spark.createDataFrame([], _MONTHLY_SCHEMA)
     return spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(monthly_root, version)).orderBy("month")
 
+
+
+# Reference SQL (DuckDB) for the final result once the whole feed is read.
+
+
+def _monthly_sql() -> str:
+    from carestat.plans.cleaning import CLEAN_TABLES_SQL_CTES
+    return f"""WITH {CLEAN_TABLES_SQL_CTES}
+SELECT strftime(admission_date, '%Y-%m') AS month, count(*) AS admissions_count,
+       sum(billing_amount) AS revenue
+FROM current_admissions GROUP BY month"""
+
+
+MONTHLY_TREND_STREAM_SQL = _monthly_sql()
