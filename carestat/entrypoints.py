@@ -363,3 +363,11 @@ def approx_department_bill_median(spark: SparkSession, data_dir: str) -> DataFra
 def approx_stay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_stay_quartiles(clean_admissions(spark, data_dir),
                                         read_table(spark, data_dir, "departments"))
+
+
+def department_bill_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.department_bill_median(read_table(spark, data_dir, "admissions"))
+
+
+def readmission_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.readmission_rate_by_age_band(_clean(spark, data_dir))

@@ -267,3 +267,19 @@ class CleanTables:
         return cls(departments=raw.departments, doctors=raw.doctors,
                    patients=clean_patients(raw.patients),
                    admissions=clean_admissions(raw.admissions))
+
+
+def department_bill_median(admissions: DataFrame) -> DataFrame:
+    """Exact median bill per department over current admissions: the value that fills missing bills."""
+    current = current_admissions(admissions)
+    return (exact_median(current.where(F.col("department_id").isNotNull()), "billing_amount",
+                         by=["department_id"], name="median_bill")
+            .select("department_id", F.col("n").cast("bigint").alias("n_bills"), "median_bill"))
+
+
+DEPARTMENT_BILL_MEDIAN_SQL = with_clean_tables("""
+SELECT department_id, count(*) AS n_bills, CAST(median(billing_amount) AS DOUBLE) AS median_bill
+FROM current_admissions
+WHERE department_id IS NOT NULL AND billing_amount IS NOT NULL
+GROUP BY department_id
+""")

@@ -263,3 +263,30 @@ BUSINESS_QUERIES_SQL = {
     "discharge_breakdown": DISCHARGE_BREAKDOWN_SQL,
     "doctor_workload": DOCTOR_WORKLOAD_SQL,
 }
+
+
+def readmission_rate_by_age_band(t: CleanTables) -> DataFrame:
+    """Thirty-day readmission rate per patient age band and admission type.
+
+    Admissions are reduced to per-patient and admission-type totals before the
+    join to the clean patient rows (a patient kept twice counts twice, as in
+    age_group_burden). The rate is a percent rounded to 2 places.
+    """
+    per_key = t.admissions.groupBy("patient_id", "admission_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(LABEL).alias("_label_sum"))
+    joined = per_key.join(t.patients.select("patient_id", "age_group"), on="patient_id", how="inner")
+    out = joined.groupBy("age_group", "admission_type").agg(
+        F.sum("_n").cast("bigint").alias("total_admissions"),
+        F.sum("_label_sum").cast("bigint").alias("readmissions"))
+    return (out.withColumn("readmission_rate_pct",
+                           round_half_up(safe_ratio(F.col("readmissions") * 100, F.col("total_admissions")), 2))
+            .orderBy(F.col("age_group").asc_nulls_first(), F.col("admission_type").asc_nulls_first()))
+
+
+READMISSION_RATE_BY_AGE_BAND_SQL = with_clean_tables(f"""
+SELECT p.age_group, a.admission_type, count(*) AS total_admissions,
+       sum(a.readmitted_within_30_days) AS readmissions,
+       {sql_round('sum(a.readmitted_within_30_days) * 100.0 / count(*)')} AS readmission_rate_pct
+FROM clean_admissions a JOIN clean_patients p ON a.patient_id = p.patient_id
+GROUP BY p.age_group, a.admission_type
+""")
