@@ -19,6 +19,7 @@ from carestat.plans import approx, charts, cleaning, dashboard, defects, jobs, m
 from carestat.schemas import ADMISSIONS
 from carestat.sources.csv import csv_roundtrip
 from carestat.session import job_dir
+from carestat.sources import store
 from carestat.plans.cleaning import CleanTables
 from carestat.sources.tables import read_raw_tables, read_table
 
@@ -294,8 +295,8 @@ def score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = scoring.load_bundle(spark, _saved_bundle(spark, data_dir))
     out = job_dir(spark, "batch_scores")
-    scoring.batch_score(bundle.model, build_features(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    store.replace_table(scoring.batch_score(bundle.model, build_features(spark, data_dir)), out)
+    return store.read_stored(spark, out)
 
 
 # Feeds, stored tables and whole jobs

@@ -1,9 +1,9 @@
 """Whole jobs: load the clean tables, run the report, build the chart data and the dashboard.
 
 Each job writes its results under an output folder and returns a small
-summary table (one row per stored result). Results are written with Spark's
-writers and replace earlier ones, so a job stopped part way is simply run
-again; readers refuse a table whose writing did not finish.
+summary table (one row per stored result). Every result is written as a new
+version of its stored table (see ``carestat.sources.store``): a job stopped
+part way leaves the previous versions readable and is simply run again.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def _store_all(results: dict[str, DataFrame], out_root: str, label: str) -> Data
     out = out_root.rstrip("/")
     for name, df in results.items():
         store.replace_table(df, f"{out}/{name}")
-        rows.append((name, spark.read.parquet(f"{out}/{name}").count()))
+        rows.append((name, store.read_stored(spark, f"{out}/{name}").count()))
     return _summary(spark, rows, f"{label} string, row_count bigint")
 
 

@@ -1,22 +1,29 @@
-"""Stored tables: whole-table replacement and committed versions.
-
-``replace_table`` overwrites a Parquet table with Spark's own writer; the
-job commit writes ``_SUCCESS`` last, and ``read_stored`` refuses a folder
-without it, so a job stopped part way is detected and simply run again.
-
-Tables that are merged into (the current admissions) are kept as numbered
-versions ``<root>/v=<n>``; a version counts once its ``_SUCCESS`` marker is
-there. A merge reads the newest committed version below the one it writes,
-so replaying a merge (after a crash, or a micro-batch retried by Structured
-Streaming) rewrites the same version from the same input.
+"""Stored tables as immutable, numbered versions.
+
+A stored table at ``root`` is a set of folders ``v=<n>.<attempt>``; every
+write goes to a fresh folder and never touches an older one, and a version
+counts once its writer's completion marker (``_SUCCESS``) is there. Readers
+take the newest complete version, so:
+
+* replacing a table is writing version n + 1: a run stopped part way leaves
+  an incomplete folder that readers ignore, and the previous version stays
+  readable meanwhile; running again simply writes a complete version;
+* a merge reads the newest complete version below the one it writes, so a
+  replayed merge (a rerun, or a micro-batch retried by Structured Streaming)
+  rebuilds the same version from the same input;
+* nothing is ever deleted by this library; old versions are left for the
+  operators' retention policy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
+PREFIX = "v="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,76 +41,115 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the whole table at ``path``, replacing an earlier version."""
-    writer = df.write.mode("overwrite")
+def _parse(name: str) -> int | None:
+    if not name.startswith(PREFIX):
+        return None
+    number = name[len(PREFIX):].split(".", 1)[0]
+    return int(number) if number.isdigit() else None
+
+
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete versions under ``root``: number -> folder (one per number)."""
+    root = root.rstrip("/")
+    if not path_exists(spark, root):
+        return {}
+    fs, hpath = _fs(spark, root)
+    found: dict[int, str] = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        number = _parse(name)
+        if status.isDirectory() and number is not None and is_complete(spark, f"{root}/{name}"):
+            # two complete attempts of one version hold the same rows; take one deterministically
+            if number not in found or name > found[number].rsplit("/", 1)[-1]:
+                found[number] = f"{root}/{name}"
+    return found
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(complete_versions(spark, root))
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
+    return versions[-1] if versions else None
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Folder of a complete version."""
+    return complete_versions(spark, root)[version]
+
+
+def new_version_path(root: str, version: int) -> str:
+    """A fresh folder for writing ``version`` (a new attempt each call)."""
+    return f"{root.rstrip('/')}/{PREFIX}{version}.{uuid.uuid4().hex}"
+
+
+def _writer(df: DataFrame, partition_by: list[str] | None) -> DataFrameWriter:
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return writer
 
 
-def replace_bucketed_table(df: DataFrame, name: str, path: str, key: str, buckets: int) -> None:
-    """Write ``df`` bucketed and sorted by ``key`` and register it as table ``name``.
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as ``version`` of the table at ``root`` into a fresh folder."""
+    path = new_version_path(root, version)
+    _writer(df, partition_by).parquet(path)
+    return path
 
-    Rows are first hash-partitioned on the key into as many partitions as
-    buckets, so each task writes exactly one bucket file. Joins and
-    aggregations on ``key`` over the registered table need no shuffle of it.
+
+def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Make ``df`` the current content of the table at ``root`` (a new version)."""
+    current = latest_version(df.sparkSession, root)
+    return write_version(df, root, 0 if current is None else current + 1, partition_by)
+
+
+def replace_bucketed_table(df: DataFrame, name: str, root: str, key: str, buckets: int) -> str:
+    """Make ``df`` the current content at ``root``, bucketed and sorted by ``key``.
+
+    Rows are hash-partitioned on the key into as many partitions as buckets,
+    so each task writes one bucket file. The new version is registered in
+    the catalog as table ``name``; joins and aggregations on ``key`` over
+    that table need no shuffle of it.
     """
     spark = df.sparkSession
+    current = latest_version(spark, root)
+    path = new_version_path(root, 0 if current is None else current + 1)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and is not an external table")
+        spark.sql(f"DROP TABLE `{name}`")  # external: only the catalog entry goes, no files
     (df.repartition(buckets, key)
-     .write.mode("overwrite").format("parquet")
+     .write.mode("errorifexists").format("parquet")
      .bucketBy(buckets, key).sortBy(key)
      .option("path", path)
      .saveAsTable(name))
-    spark.catalog.refreshTable(name)
-
-
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored table, refusing one whose writing job did not finish."""
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"no complete table at {path}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the versions under ``root`` whose writing finished."""
-    if not path_exists(spark, root):
-        return []
-    fs, hpath = _fs(spark, root)
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            try:
-                number = int(name[2:])
-            except ValueError:
-                continue
-            if is_complete(spark, f"{root.rstrip('/')}/{name}"):
-                out.append(number)
-    return sorted(out)
-
-
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write the completion marker of a version folder assembled by several writers."""
+    fs, _ = _fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SUCCESS}"), False).close()
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, root) if below is None or v < below]
-    return versions[-1] if versions else None
+def read_stored(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a stored table."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {root}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version_path(spark, root, version))
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    return spark.read.schema(schema).parquet(version_path(spark, root, version))
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest committed version, or an empty table when there is none."""
+    """The newest complete version, or an empty table when there is none."""
     version = latest_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)
     return read_version(spark, root, version, schema)
-
-
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> None:
-    replace_table(df, version_path(root, version), partition_by)

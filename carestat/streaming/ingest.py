@@ -80,7 +80,7 @@ def monthly_batch(batch: DataFrame, batch_id: int, current_root: str, monthly_ro
     touched = F.broadcast(touched)
     recomputed = _monthly(current.join(touched, year_month("admission_date") == touched["month"], "left_semi"))
     base = store.latest_version(spark, monthly_root, below=version)
-    previous = (spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(monthly_root, base))
+    previous = (spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(spark, monthly_root, base))
                 if base is not None else spark.createDataFrame([], _MONTHLY_SCHEMA))
     kept = previous.join(touched, on="month", how="left_anti")
     store.write_version(kept.unionByName(recomputed).select(*MONTHLY_COLUMNS), monthly_root, version)
@@ -119,7 +119,8 @@ def stream_monthly_trend(spark: SparkSession, source_dir: str, state_root: str,
     version = store.latest_version(spark, monthly_root)
     if version is None:
         return spark.createDataFrame([], _MONTHLY_SCHEMA)
-    return spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(monthly_root, version)).orderBy("month")
+    return (spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(spark, monthly_root, version))
+            .orderBy("month"))
 
 
 

@@ -29,7 +29,9 @@ def test_load_clean_tables_and_rerun(spark, raw, tmp_path, sf001):
     assert sorted(first.collect()) == sorted(second.collect())
     stored = jobs.read_clean_tables(spark, out)
     assert stored.admissions.count() == first.where("table_name = 'admissions'").first().row_count
-    assert store.is_complete(spark, f"{out}/cleaning_audit")
+    assert store.read_stored(spark, f"{out}/cleaning_audit").count() == 1
+    # the rerun wrote new versions next to the first ones; nothing was removed
+    assert store.committed_versions(spark, f"{out}/patients") == [0, 1]
 
 
 def test_bucketed_admissions_join_without_shuffle(spark, raw, tmp_path):
@@ -53,7 +55,7 @@ def test_analysis_report(spark, clean, tmp_path, sf001):
     out = str(tmp_path / "report")
     summary = jobs.analysis_report(clean, out)
     assert_same_rows(summary, jobs.ANALYSIS_REPORT_SQL, sf001)
-    stored = spark.read.parquet(f"{out}/department_performance")
+    stored = store.read_stored(spark, f"{out}/department_performance")
     revenue = [r.total_revenue for r in stored.collect()]
     assert revenue == sorted(revenue, reverse=True)  # stated order kept when written
     assert {r.query for r in summary.collect()} == set(reports.BUSINESS_QUERIES)
@@ -91,3 +93,14 @@ def test_export_has_26_columns_in_order(clean):
     df = charts.bi_flat_export(clean)
     assert df.columns[-3:] == ["admission_month_name", "admission_year", "readmitted_flag"]
     assert df.where(~F.col("readmitted_flag").isin("Yes", "No")).count() == 0
+
+
+def test_bi_flat_csv_export(spark, clean, tmp_path):
+    from carestat.sources.csv import latest_csv
+    root = str(tmp_path / "export")
+    first = charts.export_bi_flat_csv(clean, root)
+    second = charts.export_bi_flat_csv(clean, root)
+    assert latest_csv(spark, root) == second and first != second
+    back = spark.read.option("header", True).csv(second)
+    assert back.columns == charts.bi_flat_export(clean).columns
+    assert back.count() == charts.bi_flat_export(clean).count()

@@ -53,7 +53,7 @@ def test_merge_ignores_unfinished_version(spark, admissions, tmp_path):
     merge.merge_upsert(spark, admissions, dt.datetime(2024, 6, 1), root)
     latest = store.latest_version(spark, root)
     # a merge stopped mid-write leaves a version folder without its marker
-    admissions.limit(5).write.parquet(f"{root}/v={latest + 1}/_temporary/0")
+    admissions.limit(5).write.parquet(f"{root}/v={latest + 1}.stopped/_temporary/0")
     assert store.latest_version(spark, root) == latest
     merged = merge.merge_upsert(spark, admissions, dt.datetime(2024, 6, 1), root)
     _same(merged, current_admissions(admissions))
