@@ -85,8 +85,17 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
              .withColumn("_lo_fence", F.col("q1") - F.lit(1.5) * F.col("_iqr"))
              .withColumn("_hi_fence", F.col("q3") + F.lit(1.5) * F.col("_iqr")))
     v = F.col(value)
-    joined = ranked.select(*by, value, "_cnt").join(quart, on=by, how="inner") if by else \
-        ranked.select(value, "_cnt").crossJoin(F.broadcast(quart))
+    counts = ranked.select(*by, value, "_cnt")
+    if by:
+        # null-safe: a null group is a group of its own, as in the counts
+        keyed = quart.select(*[F.col(c).alias(f"_k_{c}") for c in by], *[c for c in quart.columns if c not in by])
+        cond = None
+        for c in by:
+            eq = counts[c].eqNullSafe(keyed[f"_k_{c}"])
+            cond = eq if cond is None else cond & eq
+        joined = counts.join(keyed, cond, "inner").drop(*[f"_k_{c}" for c in by])
+    else:
+        joined = counts.crossJoin(F.broadcast(quart))
     inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
     stats = joined.groupBy(*by).agg(
         F.first("n").alias("n"),
