@@ -372,3 +372,7 @@ def department_bill_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readmission_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.readmission_rate_by_age_band(_clean(spark, data_dir))
+
+
+def train_readmission_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.training_job_summary(_run(spark, data_dir), job_dir(spark, "model_bundle"))

@@ -126,3 +126,10 @@ def test_score_cases_flags_invalid(spark, run, tmp_path, sf001):
     assert scored.where(F.col("risk_band") != F.when(F.col("probability") >= 0.5, "High Risk")
                         .otherwise("Lower Risk")).count() == 0
     assert out.where((F.col("status") == "invalid") & F.col("probability").isNotNull()).count() == 0
+
+
+def test_training_job_summary(spark, run, tmp_path):
+    rows = {r.artifact: r for r in scoring.training_job_summary(run, str(tmp_path / "bundles")).collect()}
+    assert rows["train_rows"].row_count + rows["test_rows"].row_count == rows["training_table"].row_count
+    assert rows["model_bundle"].detail == run.winner
+    assert scoring.load_bundle(spark, str(tmp_path / "bundles")).model_name == run.winner
