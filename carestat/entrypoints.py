@@ -53,8 +53,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_admission_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw_tables(spark, data_dir)
-    return cleaning.validate_admission_refs(raw.admissions, raw.patients, raw.doctors, raw.departments)
+    """The quarantined admissions, as stored in their own table."""
+    return jobs.quarantine_admissions(read_raw_tables(spark, data_dir), job_dir(spark, "quarantine"))
 
 
 # The ten business questions

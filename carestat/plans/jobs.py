@@ -17,6 +17,7 @@ from carestat.plans.cleaning import (
     clean_admissions,
     clean_patients,
     cleaning_audit,
+    validate_admission_refs,
 )
 from carestat.schemas import CLEAN_ADMISSIONS, CLEAN_PATIENTS, DEPARTMENTS, DOCTORS
 from carestat.sources import store
@@ -120,6 +121,13 @@ def dashboard_panels(t: CleanTables, out_root: str, department: str = dashboard.
     return summary
 
 
+def quarantine_admissions(raw: RawTables, out_root: str) -> DataFrame:
+    """Store the current admissions that break a reference rule; return the stored table."""
+    bad = validate_admission_refs(raw.admissions, raw.patients, raw.doctors, raw.departments)
+    store.replace_table(bad, out_root)
+    return store.read_stored(raw.admissions.sparkSession, out_root)
+
+
 def register_clean_views(t: CleanTables) -> None:
     """Register the clean tables as temporary views under their own names."""
     t.departments.createOrReplaceTempView("departments")
