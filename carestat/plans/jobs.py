@@ -86,8 +86,16 @@ def analysis_report(t: CleanTables, out_root: str) -> DataFrame:
 
 
 def eda_chart_datasets(t: CleanTables, out_root: str) -> DataFrame:
-    """Compute and store the seven chart datasets over all admissions; count rows."""
-    return _store_all(charts.chart_datasets(t), out_root, "dataset")
+    """Compute and store the seven chart datasets over all admissions; count rows.
+
+    The chart view is computed once and persisted (memory, spilling to disk)
+    for the six datasets built on it.
+    """
+    view = charts.chart_view(t).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _store_all(charts.chart_datasets(t, view), out_root, "dataset")
+    finally:
+        view.unpersist()
 
 
 def dashboard_panels(t: CleanTables, out_root: str, department: str = dashboard.ALL,
@@ -114,10 +122,12 @@ def dashboard_panels(t: CleanTables, out_root: str, department: str = dashboard.
         "frequent_readmitters": dashboard.frequent_readmitters(view, t.patients),
         "filter_options": dashboard.filter_options(unfiltered),
     }
-    summary = _store_all(panels, out_root, "panel")
-    for name, df in (extra or {}).items():
-        store.replace_table(df, f"{out_root.rstrip('/')}/{name}")
-    view.unpersist()
+    try:
+        summary = _store_all(panels, out_root, "panel")
+        for name, df in (extra or {}).items():
+            store.replace_table(df, f"{out_root.rstrip('/')}/{name}")
+    finally:
+        view.unpersist()
     return summary
 
 
