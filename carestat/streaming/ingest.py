@@ -1,28 +1,48 @@
 """Structured Streaming over the admissions feed.
 
-Both jobs read admission files from a folder as a stream and apply each
-micro-batch with ``foreachBatch`` to versioned stored tables (see
-``carestat.sources.store``): micro-batch ``n`` writes version ``n + 1``
-from the newest committed version below it. Spark's checkpoint records which
-batches are done; a batch that was running when the job stopped is replayed
-with the same rows after a restart and rewrites the same version, so no
-record is lost or applied twice. No watermark is used: records may arrive a
-year late and none is dropped.
+Both jobs read admission files from a folder as a stream; records can be
+resent unchanged or corrected later, arrive in any batch size, and may come
+a year late, so no watermark is used and nothing is dropped as late. Each
+keeps its per-admission state in Spark's checkpointed state store, so a stop
+at any point followed by a restart replays the unfinished micro-batch from
+the same offsets and the same state: no record is lost or applied twice.
+
+* ``ingest_current_admissions``: a streaming aggregation keeps the newest
+  version of every admission in the state store (JVM ``max_by``); each
+  micro-batch appends only the admissions it changed to a change log, as a
+  folder named by its batch id (a replayed batch writes an identical folder,
+  and readers take one per id). The current table is the newest row per
+  admission over the latest snapshot and the later changes; ``compact``
+  writes a new snapshot. Work per micro-batch grows with the batch, not
+  with the table.
+* ``stream_monthly_trend``: a per-admission stateful operator
+  (``applyInPandasWithState``) remembers the month and bill of the current
+  version; a newer version emits a retraction of the old one and an
+  addition of the new one. Each micro-batch folds these deltas into the
+  month table (one row per month), summing bills exactly as decimals so a
+  retraction cancels exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carestat.functions.columns import year_month
 from carestat.operators.dedup import latest_per_key
-from carestat.plans.merge import KEY, VERSION, merge_latest
+from carestat.plans.merge import KEY, VERSION
 from carestat.schemas import ADMISSION_COLUMNS, ADMISSIONS
 from carestat.sources import store
 
 MONTHLY_COLUMNS = ["month", "admissions_count", "revenue"]
 _MONTHLY_SCHEMA = "month string, admissions_count bigint, revenue double"
+_MONTH_STATE = "month string, admissions_count bigint, bill_total decimal(38,6), bills bigint"
+_DELTA_SCHEMA = "month string, d_count bigint, d_bill double, d_bills bigint"
+_KEY_STATE = "recorded_at timestamp, month string, bill double"
 
 
 def admissions_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
@@ -34,94 +54,150 @@ def admissions_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _base(spark: SparkSession, root: str, version: int) -> DataFrame:
-    base = store.latest_version(spark, root, below=version)
-    if base is None:
-        return spark.createDataFrame([], ADMISSIONS)
-    return store.read_version(spark, root, base, ADMISSIONS)
+def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str) -> None:
+    query = (stream.writeStream
+             .outputMode(output_mode)
+             .foreachBatch(handler)
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, current_root: str) -> None:
-    """Merge one micro-batch into the current-versions table (version batch_id + 1)."""
-    spark = batch.sparkSession
-    version = batch_id + 1
-    stored = _base(spark, current_root, version)
-    store.write_version(merge_latest(stored, batch), current_root, version)
+# Current versions: state store + change log + snapshots
 
 
-def _monthly(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(year_month("admission_date").alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("admissions_count"),
-        F.sum("billing_amount").alias("revenue"))
+def _changes(root: str) -> str:
+    return f"{root.rstrip('/')}/changes"
 
 
-def monthly_batch(batch: DataFrame, batch_id: int, current_root: str, monthly_root: str) -> None:
-    """Apply one micro-batch to the current table and refresh the months it touches.
+def _snapshots(root: str) -> str:
+    return f"{root.rstrip('/')}/snapshots"
+
+
+def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Sink of one micro-batch: its changed current rows, as change folder ``batch_id``."""
+    store.write_version(batch.select(*ADMISSION_COLUMNS), _changes(root), batch_id)
 
-    A replaced version is retracted from its old month: the months of the
-    winning new rows and of the rows they replace are recomputed from the
-    merged current table, every other month is carried over unchanged.
-    """
-    spark = batch.sparkSession
-    version = batch_id + 1
-    stored = _base(spark, current_root, version)
-    incoming = latest_per_key(batch.select(*ADMISSION_COLUMNS), KEY, VERSION)
-    old = stored.select(KEY, F.col(VERSION).alias("_old_version"),
-                        year_month("admission_date").alias("_old_month"))
-    winners = (incoming.join(old, on=KEY, how="left")
-               .where(F.col("_old_version").isNull() | (F.col(VERSION) > F.col("_old_version"))))
-    touched = (winners.select(year_month("admission_date").alias("month"))
-               .unionByName(winners.where(F.col("_old_month").isNotNull())
-                            .select(F.col("_old_month").alias("month")))
-               .distinct())
-    store.write_version(merge_latest(stored, batch), current_root, version)
-    current = store.read_version(spark, current_root, version, ADMISSIONS)
-    # one row per calendar month touched: a small, bounded table
-    touched = F.broadcast(touched)
-    recomputed = _monthly(current.join(touched, year_month("admission_date") == touched["month"], "left_semi"))
-    base = store.latest_version(spark, monthly_root, below=version)
-    previous = (spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(spark, monthly_root, base))
-                if base is not None else spark.createDataFrame([], _MONTHLY_SCHEMA))
-    kept = previous.join(touched, on="month", how="left_anti")
-    store.write_version(kept.unionByName(recomputed).select(*MONTHLY_COLUMNS), monthly_root, version)
-
-
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream
-             .foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
 
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every admission: newest row per id over snapshot and changes."""
+    snapshot = store.latest_version(spark, _snapshots(root))
+    parts = []
+    if snapshot is not None:
+        parts.append(store.version_path(spark, _snapshots(root), snapshot))
+    changes = store.complete_versions(spark, _changes(root))
+    parts += [path for batch_id, path in sorted(changes.items()) if snapshot is None or batch_id > snapshot]
+    if not parts:
+        return spark.createDataFrame([], ADMISSIONS)
+    rows = spark.read.schema(ADMISSIONS).parquet(*parts)
+    return latest_per_key(rows, KEY, VERSION)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Write the current table as a snapshot covering every change folder written so far."""
+    changes = store.committed_versions(spark, _changes(root))
+    if changes:
+        store.write_version(current_table(spark, root), _snapshots(root), changes[-1])
 
-def ingest_current_admissions(spark: SparkSession, source_dir: str, current_root: str, checkpoint: str,
+
+def ingest_current_admissions(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                               files_per_batch: int | None = None,
                               file_glob: str = "*.parquet") -> DataFrame:
-    """Stream every available admission file into the current-versions table.
+    """Stream every available admission file into the current-versions table under ``root``.
 
     Processes what is available and stops; running it again later picks up
     new files from the checkpoint. Returns the current table.
     """
     stream = admissions_stream(spark, source_dir, files_per_batch, file_glob)
-    _run(stream, lambda df, batch_id: upsert_batch(df, batch_id, current_root), checkpoint)
-    return store.read_latest(spark, current_root, ADMISSIONS)
+    rest = [c for c in ADMISSION_COLUMNS if c != KEY]
+    newest = (stream.groupBy(KEY)
+              .agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
+              .select(KEY, "_row.*"))
+    _run(newest, lambda df, batch_id: append_changes(df, batch_id, root), checkpoint, "update")
+    return current_table(spark, root)
 
 
-def stream_monthly_trend(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str,
-                         files_per_batch: int | None = None,
-                         file_glob: str = "*.parquet") -> DataFrame:
-    """Keep monthly admission counts and revenue of the current versions up to date."""
-    current_root = f"{state_root.rstrip('/')}/current"
-    monthly_root = f"{state_root.rstrip('/')}/monthly"
-    stream = admissions_stream(spark, source_dir, files_per_batch, file_glob)
-    _run(stream, lambda df, batch_id: monthly_batch(df, batch_id, current_root, monthly_root), checkpoint)
-    version = store.latest_version(spark, monthly_root)
+# Monthly counts and revenue with retraction of replaced versions
+
+
+_DELTA_COLUMNS = ["month", "d_count", "d_bill", "d_bills"]
+
+
+def _month_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per admission: retract the replaced version's month, add the new version's.
+
+    Called once per admission of a micro-batch, so it stays lean: plain numpy
+    access to the few rows of one admission, no per-call pandas reshaping.
+    """
+    newest = None
+    for pdf in batches:
+        stamps = pdf["recorded_at"].to_numpy()
+        i = int(stamps.argmax())
+        if newest is None or stamps[i] > newest[0]:
+            newest = (stamps[i], pdf["month"].iat[i], pdf["billing_amount"].iat[i])
+    at, month, bill = newest
+    at = pd.Timestamp(at)
+    bill = None if pd.isna(bill) else float(bill)
+    months, counts, bills, billed = [], [], [], []
+    if state.exists:
+        old_at, old_month, old_bill = state.get
+        if at <= pd.Timestamp(old_at):
+            return
+        months.append(old_month)
+        counts.append(-1)
+        bills.append(-old_bill if old_bill is not None else 0.0)
+        billed.append(-1 if old_bill is not None else 0)
+    months.append(month)
+    counts.append(1)
+    bills.append(bill if bill is not None else 0.0)
+    billed.append(1 if bill is not None else 0)
+    state.update((at.to_pydatetime(), month, bill))
+    yield pd.DataFrame({"month": months, "d_count": counts, "d_bill": bills, "d_bills": billed},
+                       columns=_DELTA_COLUMNS)
+
+
+def fold_month_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
+    """Sink of one micro-batch: add its deltas to the month table (version batch_id + 1)."""
+    spark = deltas.sparkSession
+    version = batch_id + 1
+    base = store.latest_version(spark, root, below=version)
+    previous = (spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, root, base))
+                if base is not None else spark.createDataFrame([], _MONTH_STATE))
+    change = deltas.groupBy("month").agg(
+        F.sum("d_count").alias("admissions_count"),
+        F.sum(F.col("d_bill").cast("decimal(38,6)")).alias("bill_total"),
+        F.sum("d_bills").alias("bills"))
+    merged = (previous.unionByName(change)
+              .groupBy("month").agg(F.sum("admissions_count").cast("bigint").alias("admissions_count"),
+                                    F.sum("bill_total").cast("decimal(38,6)").alias("bill_total"),
+                                    F.sum("bills").cast("bigint").alias("bills"))
+              .where(F.col("admissions_count") > 0))
+    store.write_version(merged, root, version)
+
+
+def monthly_table(spark: SparkSession, root: str) -> DataFrame:
+    """month, admissions_count and revenue (null when no bill) of the latest complete version."""
+    version = store.latest_version(spark, root)
     if version is None:
         return spark.createDataFrame([], _MONTHLY_SCHEMA)
-    return (spark.read.schema(_MONTHLY_SCHEMA).parquet(store.version_path(spark, monthly_root, version))
-            .orderBy("month"))
+    rows = spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, root, version))
+    return rows.select(
+        "month", "admissions_count",
+        F.when(F.col("bills") > 0, F.col("bill_total").cast("double")).alias("revenue")).orderBy("month")
+
 
+def stream_monthly_trend(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                         files_per_batch: int | None = None,
+                         file_glob: str = "*.parquet") -> DataFrame:
+    """Keep monthly admission counts and revenue of the current versions up to date."""
+    stream = admissions_stream(spark, source_dir, files_per_batch, file_glob).select(
+        KEY, VERSION, year_month("admission_date").alias("month"), "billing_amount")
+    deltas = stream.groupBy(KEY).applyInPandasWithState(
+        _month_deltas, outputStructType=_DELTA_SCHEMA, stateStructType=_KEY_STATE,
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    _run(deltas, lambda df, batch_id: fold_month_deltas(df, batch_id, root), checkpoint, "append")
+    return monthly_table(spark, root)
 
 
 # Reference SQL (DuckDB) for the final result once the whole feed is read.

@@ -60,19 +60,25 @@ def test_merge_ignores_unfinished_version(spark, admissions, tmp_path):
 
 
 def test_stream_ingest_survives_restart(spark, admissions, tmp_path):
-    feed, cur, ckpt = str(tmp_path / "feed"), str(tmp_path / "cur"), str(tmp_path / "ckpt")
+    feed, root, ckpt = str(tmp_path / "feed"), str(tmp_path / "cur"), str(tmp_path / "ckpt")
     _feed(admissions.where(F.col("recorded_at") < F.lit(CUTS[1])), feed, CUTS[:1])
-    first = ingest.ingest_current_admissions(spark, feed, cur, ckpt, files_per_batch=1)
+    first = ingest.ingest_current_admissions(spark, feed, root, ckpt, files_per_batch=1)
     _same(first, current_admissions(admissions.where(F.col("recorded_at") < F.lit(CUTS[1]))))
+    # compaction in between does not change the current rows
+    ingest.compact(spark, root)
+    _same(ingest.current_table(spark, root), first)
     # stop, more files arrive, restart from the checkpoint
     _feed(admissions.where(F.col("recorded_at") >= F.lit(CUTS[1])), feed, CUTS[2:])
-    final = ingest.ingest_current_admissions(spark, feed, cur, ckpt, files_per_batch=1)
+    final = ingest.ingest_current_admissions(spark, feed, root, ckpt, files_per_batch=1)
     _same(final, current_admissions(admissions))
-    # a replayed micro-batch rewrites the same version
-    last = store.latest_version(spark, cur)
-    replay = admissions.where(F.col("recorded_at") >= F.lit(CUTS[3]))
-    ingest.upsert_batch(replay, last - 1, cur)
-    _same(store.read_version(spark, cur, last, ADMISSIONS), current_admissions(admissions))
+    # a replayed micro-batch writes its changes again; the table does not change
+    batches = store.complete_versions(spark, f"{root}/changes")
+    last_id = max(batches)
+    ingest.append_changes(spark.read.schema(ADMISSIONS).parquet(batches[last_id]), last_id, root)
+    _same(ingest.current_table(spark, root), current_admissions(admissions))
+    # each micro-batch stored only the admissions it changed
+    sizes = [spark.read.parquet(p).count() for p in batches.values()]
+    assert max(sizes) < admissions.count()
 
 
 def test_monthly_trend_stream(spark, admissions, tmp_path):
