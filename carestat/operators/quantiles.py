@@ -2,8 +2,8 @@
 
 Exact quantiles are computed from the table of distinct values and their
 counts: the counting is an ordinary partial aggregation spread over the whole
-cluster, and only the distinct values of a group are ever sorted (by a
-window, which spills to disk), never the raw rows. Positions use linear
+cluster, and only distinct values are ever sorted, never the raw rows, in
+order-preserving value ranges so that no task sorts a whole group. Positions use linear
 interpolation at p * (n - 1), so the median of an even count is the mean of
 the two middle values.
 """
@@ -16,23 +16,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Sub-ranges per doubling of |value|: finer ranges spread a group's distinct
+# values over more tasks.
+RANGES_PER_DOUBLING = 16
+_RANGE_OFFSET = 20000  # above |floor(log2(x) * 16)| for every finite double
+
+
+def value_range(value: Column) -> Column:
+    """An order-preserving coarse range of a number: equal values share a range,
+    and a smaller value never gets a larger range. Log-scale, so wide and
+    skewed value spreads (bills) split into many ranges."""
+    x = value.cast("double")
+    scaled = F.floor(F.log2(F.abs(x)) * F.lit(RANGES_PER_DOUBLING)) + F.lit(_RANGE_OFFSET)
+    return (F.when(x > 0, scaled).when(x < 0, -scaled).otherwise(F.lit(0))).cast("bigint")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (null groups are groups too)."""
+    renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for c in keys:
+        eq = left[c].eqNullSafe(renamed[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    return left.join(renamed, cond, "inner").drop(*[f"_k_{c}" for c in keys])
+
+
 def value_counts_ranked(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Distinct non-null values per group with their count and rank span.
 
     Columns: by..., value, _cnt, _start (0-based rank of the value's first
     row), _end (one past its last row), _n (non-null rows of the group).
+
+    Values are counted with a partial aggregation, then cut into
+    order-preserving ranges (``value_range``). Totals per (group, range)
+    form a small table whose running sums give each range its offset; the
+    distinct values are then ranked within their (group, range) only, so a
+    group with very many distinct values spreads over many tasks.
     """
     by = list(by)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, value)
-              .agg(F.count(F.lit(1)).alias("_cnt")))
-    ordered = Window.partitionBy(*by).orderBy(value)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (counts
-            .withColumn("_end", F.sum("_cnt").over(running))
-            .withColumn("_n", F.sum("_cnt").over(whole))
-            .withColumn("_start", F.col("_end") - F.col("_cnt")))
+              .agg(F.count(F.lit(1)).alias("_cnt"))
+              .withColumn("_range", value_range(F.col(value))))
+    per_range = counts.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_range_rows"))
+    in_group = Window.partitionBy(*by).orderBy("_range")
+    offsets = (per_range
+               .withColumn("_offset", F.coalesce(F.sum("_range_rows").over(
+                   in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .withColumn("_n", F.sum("_range_rows").over(
+                   in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+               .drop("_range_rows"))
+    keys = [*by, "_range"]
+    joined = _null_safe_join(counts, offsets, keys) if by else counts.join(offsets, on="_range")
+    within = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                                  Window.currentRow)
+    return (joined
+            .withColumn("_end", F.col("_offset") + F.sum("_cnt").over(within))
+            .withColumn("_start", F.col("_end") - F.col("_cnt"))
+            .drop("_offset", "_range"))
 
 
 def _value_at(value: str, rank: Column) -> Column:
@@ -86,16 +128,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
              .withColumn("_hi_fence", F.col("q3") + F.lit(1.5) * F.col("_iqr")))
     v = F.col(value)
     counts = ranked.select(*by, value, "_cnt")
-    if by:
-        # null-safe: a null group is a group of its own, as in the counts
-        keyed = quart.select(*[F.col(c).alias(f"_k_{c}") for c in by], *[c for c in quart.columns if c not in by])
-        cond = None
-        for c in by:
-            eq = counts[c].eqNullSafe(keyed[f"_k_{c}"])
-            cond = eq if cond is None else cond & eq
-        joined = counts.join(keyed, cond, "inner").drop(*[f"_k_{c}" for c in by])
-    else:
-        joined = counts.crossJoin(F.broadcast(quart))
+    joined = _null_safe_join(counts, quart, by) if by else counts.crossJoin(F.broadcast(quart))
     inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
     stats = joined.groupBy(*by).agg(
         F.first("n").alias("n"),

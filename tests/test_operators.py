@@ -132,3 +132,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert fn(a).collect() == fn(b).collect()
     first = F.col("admission_id")
     assert a.admissions.select(first).distinct().count() == a.admissions.count()
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([0.0, -0.0, 1e-300])),
+                min_size=1, max_size=60))
+def test_exact_median_of_doubles(spark, xs):
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = exact_quantiles(df, "x", [0.5], ["m"]).first()
+    present = [x for x in xs if x is not None]
+    if not present:
+        assert got.n is None or got.n == 0
+    else:
+        assert got.n == len(present)
+        assert got.m == pytest.approx(float(np.median(np.array(present))), rel=1e-12, abs=1e-300)
