@@ -76,16 +76,6 @@ def sigmoid(x: str | Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-_col(x)))
 
 
-def clamp(x: str | Column, lo=None, hi=None) -> Column:
-    """Bound a number on one or both sides; null stays null."""
-    out = _col(x)
-    if lo is not None:
-        out = F.when(out.isNull(), out).otherwise(F.greatest(out, F.lit(lo)))
-    if hi is not None:
-        out = F.when(out.isNull(), out).otherwise(F.least(out, F.lit(hi)))
-    return out
-
-
 def band(x: str | Column, bands: Sequence[tuple[float, float, str]]) -> Column:
     """Label a number by right-closed bands (lo, hi]; outside all bands is null."""
     value = _col(x)

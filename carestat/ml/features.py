@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestat.domain import FEATURES, LABEL, TEXT_FEATURES
+from carestat.functions.columns import flag
 from carestat.operators.sampling import flag_smallest, hash_score_64
 from carestat.plans.cleaning import CleanTables
 
@@ -29,7 +30,7 @@ def build_features(t: CleanTables) -> DataFrame:
         F.col("billing_amount").cast("double").alias("billing_amount"),
         F.col("department_id").cast("bigint").alias("department_id"),
         F.month("admission_date").cast("int").alias("admission_month"),
-        F.when(F.col("admission_type") == "Emergency", F.lit(1)).otherwise(F.lit(0)).alias("is_emergency"),
+        flag(F.col("admission_type") == "Emergency").alias("is_emergency"),
         F.coalesce(F.col("gender"), F.lit("None")).alias("gender"),
         F.coalesce(F.col("insurance_type"), F.lit("None")).alias("insurance_type"),
         F.coalesce(F.col("discharge_status"), F.lit("None")).alias("discharge_status"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestat import domain
-from carestat.functions.columns import sigmoid, uniform_hash
+from carestat.functions.columns import in_set, sigmoid, uniform_hash
 from carestat.operators.metrics import (
     binary_metrics_from_confusion,
     classification_report,
@@ -46,7 +46,7 @@ def risk_score(admissions: DataFrame, raw_patients: DataFrame) -> DataFrame:
     z_milli = (F.lit(_milli(domain.RISK_INTERCEPT))
                + F.lit(_milli(domain.RISK_PER_YEAR_OF_AGE)) * age
                + F.lit(_milli(domain.RISK_PER_DAY_OF_STAY)) * F.col("length_of_stay").cast("bigint")
-               + _term(F.col("diagnosis").isin(domain.HIGH_RISK_DIAGNOSES), domain.RISK_HIGH_RISK_DIAGNOSIS)
+               + _term(in_set("diagnosis", domain.HIGH_RISK_DIAGNOSES), domain.RISK_HIGH_RISK_DIAGNOSIS)
                + _term(F.col("admission_type") == "Emergency", domain.RISK_EMERGENCY_ADMISSION)
                + _term(F.col("discharge_status") == "Left Against Advice", domain.RISK_LEFT_AGAINST_ADVICE)
                + _term(F.col("discharge_status") == "Transferred", domain.RISK_TRANSFERRED))

@@ -145,11 +145,3 @@ def read_stored(spark: SparkSession, root: str, schema: StructType | None = None
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(spark, root, version))
-
-
-def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest complete version, or an empty table when there is none."""
-    version = latest_version(spark, root)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return read_version(spark, root, version, schema)

@@ -2,6 +2,7 @@
 filters pushed into the scan, and skewed joins split at run time."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,8 +39,7 @@ def test_no_python_in_plans(clean, raw):
 
 def test_departments_are_broadcast(clean):
     plan = plan_of(reports.department_performance(clean))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert re.search(r"BroadcastHashJoin \[department_id#\d+L\], \[department_id#\d+L\], Inner", plan)
 
 
 def test_date_filter_reaches_the_stored_scan(spark, raw, tmp_path):
