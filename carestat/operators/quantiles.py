@@ -22,13 +22,13 @@ RANGES_PER_DOUBLING = 16
 _RANGE_OFFSET = 20000  # above |floor(log2(x) * 16)| for every finite double
 
 
-def value_range(value: Column) -> Column:
+def value_range(value: str) -> Column:
     """An order-preserving coarse range of a number: equal values share a range,
     and a smaller value never gets a larger range. Log-scale, so wide and
     skewed value spreads (bills) split into many ranges."""
-    x = value.cast("double")
-    scaled = F.floor(F.log2(F.abs(x)) * F.lit(RANGES_PER_DOUBLING)) + F.lit(_RANGE_OFFSET)
-    return (F.when(x > 0, scaled).when(x < 0, -scaled).otherwise(F.lit(0))).cast("bigint")
+    x = f"CAST(`{value}` AS DOUBLE)"
+    scaled = f"(FLOOR(LOG2(ABS({x})) * {RANGES_PER_DOUBLING}) + {_RANGE_OFFSET})"
+    return F.expr(f"CAST(CASE WHEN {x} > 0 THEN {scaled} WHEN {x} < 0 THEN -{scaled} ELSE 0 END AS BIGINT)")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,7 +58,7 @@ def value_counts_ranked(df: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, value)
               .agg(F.count(F.lit(1)).alias("_cnt"))
-              .withColumn("_range", value_range(F.col(value))))
+              .withColumn("_range", value_range(value)))
     per_range = counts.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_range_rows"))
     in_group = Window.partitionBy(*by).orderBy("_range")
     offsets = (per_range
@@ -77,26 +77,26 @@ def value_counts_ranked(df: DataFrame, value: str, by: Sequence[str] = ()) -> Da
             .drop("_offset", "_range"))
 
 
-def _value_at(value: str, rank: Column) -> Column:
-    hit = (F.col("_start") <= rank) & (rank < F.col("_end"))
-    return F.max(F.when(hit, F.col(value)))
-
-
 def quantiles_from_ranked(ranked: DataFrame, value: str, probs: Sequence[float],
                           names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Interpolated quantiles from ``value_counts_ranked`` output."""
+    """Interpolated quantiles from ``value_counts_ranked`` output.
+
+    The value at 0-based rank r is the distinct value with _start <= r < _end;
+    quantile p interpolates between the ranks floor and ceil of p * (n - 1).
+    """
     by = list(by)
-    aggs = [F.first("_n").alias("n")]
+    aggs = [F.expr("first(_n) AS n")]
     for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_n") - F.lit(1)).cast("double")
-        aggs.append(_value_at(value, F.floor(pos)).alias(f"_lo{i}"))
-        aggs.append(_value_at(value, F.ceil(pos)).alias(f"_hi{i}"))
-        aggs.append(F.first(pos - F.floor(pos)).alias(f"_fr{i}"))
+        pos = f"({float(p)!r} * CAST(_n - 1 AS DOUBLE))"
+        for tag, rank in (("lo", f"FLOOR({pos})"), ("hi", f"CEIL({pos})")):
+            aggs.append(F.expr(f"max(CASE WHEN _start <= {rank} AND {rank} < _end THEN `{value}` END) "
+                               f"AS _{tag}{i}"))
+        aggs.append(F.expr(f"first({pos} - FLOOR({pos})) AS _fr{i}"))
     grouped = ranked.groupBy(*by).agg(*aggs)
     outs = [F.col(c) for c in by] + [F.col("n")]
     for i, name in enumerate(names):
-        lo, hi, fr = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double"), F.col(f"_fr{i}")
-        outs.append((lo + (hi - lo) * fr).alias(name))
+        lo, hi = f"CAST(_lo{i} AS DOUBLE)", f"CAST(_hi{i} AS DOUBLE)"
+        outs.append(F.expr(f"{lo} + ({hi} - {lo}) * _fr{i} AS `{name}`"))
     return grouped.select(*outs)
 
 
@@ -123,23 +123,24 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     by = list(by)
     ranked = value_counts_ranked(df, value, by)
     quart = quantiles_from_ranked(ranked, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by)
-    quart = (quart.withColumn("_iqr", F.col("q3") - F.col("q1"))
-             .withColumn("_lo_fence", F.col("q1") - F.lit(1.5) * F.col("_iqr"))
-             .withColumn("_hi_fence", F.col("q3") + F.lit(1.5) * F.col("_iqr")))
-    v = F.col(value)
+    quart = quart.withColumns({
+        "_lo_fence": F.expr("q1 - 1.5 * (q3 - q1)"),
+        "_hi_fence": F.expr("q3 + 1.5 * (q3 - q1)"),
+    })
     counts = ranked.select(*by, value, "_cnt")
     joined = _null_safe_join(counts, quart, by) if by else counts.crossJoin(F.broadcast(quart))
-    inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
+    v = f"`{value}`"
     stats = joined.groupBy(*by).agg(
-        F.first("n").alias("n"),
-        F.min(v).alias("min"),
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.max(v).alias("max"),
-        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("whisker_high"),
-        F.sum(F.when(~inside, F.col("_cnt")).otherwise(F.lit(0))).cast("bigint").alias("outliers"),
+        F.expr("first(n) AS n"),
+        F.expr(f"min({v}) AS min"),
+        F.expr("first(q1) AS q1"),
+        F.expr("first(median) AS median"),
+        F.expr("first(q3) AS q3"),
+        F.expr(f"max({v}) AS max"),
+        F.expr(f"min(CASE WHEN {v} >= _lo_fence THEN {v} END) AS whisker_low"),
+        F.expr(f"max(CASE WHEN {v} <= _hi_fence THEN {v} END) AS whisker_high"),
+        F.expr(f"CAST(sum(CASE WHEN {v} < _lo_fence OR {v} > _hi_fence THEN _cnt ELSE 0 END) AS BIGINT) "
+               "AS outliers"),
     )
     return stats
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carestat.schemas import RAW_SCHEMAS
 
@@ -15,14 +14,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table, cast to its declared schema.
+    """Read one stored table with its declared schema (no inference from the files).
 
     The read is lazy: Catalyst prunes unused columns and pushes filters into
     the Parquet scan of whatever query consumes it.
     """
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
