@@ -116,3 +116,34 @@ def test_stay_box_statistics(spark):
     assert (a.n, a.min, a.q1, a.median, a.q3, a.max) == (5, 1, 2.0, 3.0, 4.0, 100)
     assert (a.whisker_low, a.whisker_high, a.outliers) == (1, 4, 1)
     assert (got["b"].q1, got["b"].median, got["b"].outliers) == (7.0, 7.0, 0)
+
+
+def test_reference_validation_rules(spark):
+    from carestat.plans.cleaning import validate_admission_refs
+    departments = spark.createDataFrame([(1, "Cardiology"), (2, "Neurology")], DEPARTMENTS)
+    doctors = spark.createDataFrame([(10, "Dr. A", 1, 5, 300), (11, "Dr. B", None, 5, 300)], DOCTORS)
+    patients = spark.createDataFrame([(100, "Ann", 30, "Female", "A+", "Pune", "1", REG)], PATIENTS)
+
+    def adm(i, pid, doc, dept, at=D(2024, 1, 1)):
+        return (i, pid, doc, dept, "Flu", "Elective", at, at, 0, 1.0, "Private", "Discharged", 0, _ts(at))
+
+    admissions = spark.createDataFrame([
+        adm(1, 100, 10, 1),        # clean
+        adm(2, 100, 10, 2),        # booked under another department than the doctor's
+        adm(3, 999, 10, 1),        # no such patient
+        adm(4, 100, 77, 1),        # no such doctor
+        adm(5, 100, 10, None),     # no department
+        adm(6, 100, 11, 3),        # unknown department; the doctor's department is unknown, no mismatch
+        adm(7, 999, 77, 11),       # three rules at once
+        adm(2, 100, 10, 1, D(2023, 12, 1)),  # an older version of 2: the current one decides
+    ], ADMISSIONS)
+    got = {r.admission_id: r.reasons for r in
+           validate_admission_refs(admissions, patients, doctors, departments).collect()}
+    assert got == {
+        2: ["department_mismatch"],
+        3: ["unknown_patient"],
+        4: ["unknown_doctor"],
+        5: ["unknown_department"],
+        6: ["unknown_department"],
+        7: ["unknown_department", "unknown_doctor", "unknown_patient"],
+    }
