@@ -339,7 +339,7 @@ SELECT age_group, count(*) AS count FROM view WHERE age_group IS NOT NULL GROUP
 FREQUENT_READMITTERS_SQL = _with_view("""
 , top AS (
     SELECT patient_id, count(*) AS total_admissions,
-           sum(readmitted_within_30_days) AS readmissions, avg(billing_amount) AS avg_bill
+           CAST(sum(readmitted_within_30_days) AS BIGINT) AS readmissions, avg(billing_amount) AS avg_bill
     FROM view GROUP BY patient_id HAVING count(*) > 1
     ORDER BY readmissions DESC, patient_id LIMIT 15
 )

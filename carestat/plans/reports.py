@@ -229,7 +229,7 @@ ORDER BY total_revenue DESC NULLS LAST, insurance_type
 
 HIGH_RISK_PATIENTS_SQL = with_clean_tables("""
 SELECT p.patient_id, p.name, p.age, count(*) AS total_admissions,
-       sum(a.readmitted_within_30_days) AS readmission_count
+       CAST(sum(a.readmitted_within_30_days) AS BIGINT) AS readmission_count
 FROM clean_admissions a JOIN clean_patients p ON a.patient_id = p.patient_id
 GROUP BY p.patient_id, p.name, p.age
 HAVING count(*) > 1
@@ -285,7 +285,7 @@ def readmission_rate_by_age_band(t: CleanTables) -> DataFrame:
 
 READMISSION_RATE_BY_AGE_BAND_SQL = with_clean_tables(f"""
 SELECT p.age_group, a.admission_type, count(*) AS total_admissions,
-       sum(a.readmitted_within_30_days) AS readmissions,
+       CAST(sum(a.readmitted_within_30_days) AS BIGINT) AS readmissions,
        {sql_round('sum(a.readmitted_within_30_days) * 100.0 / count(*)')} AS readmission_rate_pct
 FROM clean_admissions a JOIN clean_patients p ON a.patient_id = p.patient_id
 GROUP BY p.age_group, a.admission_type
