@@ -61,20 +61,18 @@ def value_counts_ranked(df: DataFrame, value: str, by: Sequence[str] = ()) -> Da
               .withColumn("_range", value_range(value)))
     per_range = counts.groupBy(*by, "_range").agg(F.sum("_cnt").alias("_range_rows"))
     in_group = Window.partitionBy(*by).orderBy("_range")
-    offsets = (per_range
-               .withColumn("_offset", F.coalesce(F.sum("_range_rows").over(
-                   in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .withColumn("_n", F.sum("_range_rows").over(
-                   in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-               .drop("_range_rows"))
+    offsets = per_range.select(
+        *by, "_range",
+        F.coalesce(F.sum("_range_rows").over(in_group.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.sum("_range_rows").over(in_group.rowsBetween(Window.unboundedPreceding,
+                                                       Window.unboundedFollowing)).alias("_n"))
     keys = [*by, "_range"]
     joined = _null_safe_join(counts, offsets, keys) if by else counts.join(offsets, on="_range")
     within = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                                   Window.currentRow)
-    return (joined
-            .withColumn("_end", F.col("_offset") + F.sum("_cnt").over(within))
-            .withColumn("_start", F.col("_end") - F.col("_cnt"))
-            .drop("_offset", "_range"))
+    end = F.col("_offset") + F.sum("_cnt").over(within)
+    return joined.select(*by, value, "_cnt", "_n", end.alias("_end"), (end - F.col("_cnt")).alias("_start"))
 
 
 def quantiles_from_ranked(ranked: DataFrame, value: str, probs: Sequence[float],

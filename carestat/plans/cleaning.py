@@ -55,11 +55,11 @@ def clean_patients_steps(patients: DataFrame) -> PatientCleaning:
     median = exact_median(valid, "age", name="median_age").select("median_age")
     age = (F.when(F.col("age") < 0, F.col("median_age"))
            .otherwise(F.col("age").cast("double")))
-    clean = (kept.crossJoin(F.broadcast(median))  # one row
-             .withColumn("age", age)
-             .fillna(UNKNOWN, subset=["blood_group", "phone"])
-             .withColumn("age_group", band("age", AGE_BANDS))
-             .select(*CLEAN_PATIENT_COLUMNS))
+    repaired = kept.crossJoin(F.broadcast(median)).select(  # one row
+        "patient_id", "name", age.alias("age"), "gender",
+        F.coalesce("blood_group", F.lit(UNKNOWN)).alias("blood_group"), "city",
+        F.coalesce("phone", F.lit(UNKNOWN)).alias("phone"), "registration_date")
+    clean = repaired.withColumn("age_group", band("age", AGE_BANDS))
     return PatientCleaning(kept=kept, median_age=median, clean=clean)
 
 
@@ -82,12 +82,14 @@ def department_bill_medians(current: DataFrame) -> DataFrame:
 
 def clean_admissions_from_current(current: DataFrame) -> DataFrame:
     medians = department_bill_medians(current)
-    return (current.join(medians, on="department_id", how="left")
-            .withColumn("billing_amount", F.coalesce("billing_amount", "_median_bill"))
-            .withColumn("length_of_stay", stay_from_dates())
-            .withColumn("readmitted_within_30_days",
-                        F.coalesce(F.col("readmitted_within_30_days"), F.lit(0)).cast("int"))
-            .select(*CLEAN_ADMISSION_COLUMNS))
+    replaced = {
+        "billing_amount": F.coalesce("billing_amount", "_median_bill"),
+        "length_of_stay": stay_from_dates(),
+        "readmitted_within_30_days": F.coalesce(F.col("readmitted_within_30_days"), F.lit(0)).cast("int"),
+    }
+    joined = current.join(medians, on="department_id", how="left")
+    return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c)
+                           for c in CLEAN_ADMISSION_COLUMNS])
 
 
 def clean_admissions(admissions: DataFrame) -> DataFrame:
