@@ -10,6 +10,7 @@ and saving use, so the saved model applies exactly the training transforms.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -118,15 +119,20 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
                             maxIter=LOGISTIC_MAX_ITER, regParam=1.0 / max(n_train, 1),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True)
-    lr_model = lr.fit(z_assembler.transform(scaler.transform(weighted)))
+    dt = DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
+                                maxDepth=TREE_DEPTH, impurity="gini", seed=TREE_SEED)
+    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
+                                numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, impurity="gini",
+                                featureSubsetStrategy="sqrt", bootstrap=True,
+                                maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True, seed=TREE_SEED)
     tree_input = tree_assembler.transform(weighted)
-    dt_model = DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                      maxDepth=TREE_DEPTH, impurity="gini", seed=TREE_SEED).fit(tree_input)
-    rf_model = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                      numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, impurity="gini",
-                                      featureSubsetStrategy="sqrt", bootstrap=True,
-                                      maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True,
-                                      seed=TREE_SEED).fit(tree_input)
+    # The three fits are independent Spark jobs; submitting them together lets
+    # their stages share the executors instead of waiting for one another.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        lr_fit = pool.submit(lr.fit, z_assembler.transform(scaler.transform(weighted)))
+        dt_fit = pool.submit(dt.fit, tree_input)
+        rf_fit = pool.submit(rf.fit, tree_input)
+        lr_model, dt_model, rf_model = lr_fit.result(), dt_fit.result(), rf_fit.result()
     weighted.unpersist()
 
     bundles = {
@@ -135,23 +141,17 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
         domain.RANDOM_FOREST: PipelineModel(stages=[encoder, tree_assembler, rf_model]),
     }
     scores = {name: _scores(b, test).persist(StorageLevel.MEMORY_AND_DISK) for name, b in bundles.items()}
-    rows = None
-    for name, s in scores.items():
-        row = _metrics_row(name, s)
-        rows = row if rows is None else rows.unionByName(row)
-    comparison = _materialize(rows.orderBy(F.col("ROC-AUC").desc_nulls_last(), F.col("Model")))
-    winner = comparison.first()["Model"]
+    with ThreadPoolExecutor(max_workers=len(scores)) as pool:
+        metric_rows = list(pool.map(lambda item: _metrics_row(*item).first(), scores.items()))
+    schema = _metrics_row(domain.LOGISTIC_REGRESSION, scores[domain.LOGISTIC_REGRESSION]).schema
+    ranked = sorted(metric_rows, key=lambda r: (r["ROC-AUC"] is None, -(r["ROC-AUC"] or 0.0), r["Model"]))
+    comparison = spark.createDataFrame(ranked, schema)  # three rows
+    winner = ranked[0]["Model"]
     return TrainingRun(features=features, codes=codes, split=split, scaling=scaling, weights=weights,
                        bundles=bundles, scores=scores, comparison=comparison, winner=winner,
                        codes_rows=codes_rows, forest=rf_model)
 
 
-def _materialize(small: DataFrame) -> DataFrame:
-    """Rebuild a tiny result (three rows) as a local table so it is computed once."""
-    rows = small.collect()
-    return small.sparkSession.createDataFrame(rows, small.schema)
-
-
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
