@@ -376,3 +376,7 @@ def readmission_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFram
 
 def train_readmission_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.training_job_summary(_run(spark, data_dir), job_dir(spark, "model_bundle"))
+
+
+def doctor_department_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.doctor_department_mismatch(_clean(spark, data_dir))

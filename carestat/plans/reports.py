@@ -290,3 +290,37 @@ SELECT p.age_group, a.admission_type, count(*) AS total_admissions,
 FROM clean_admissions a JOIN clean_patients p ON a.patient_id = p.patient_id
 GROUP BY p.age_group, a.admission_type
 """)
+
+
+def doctor_department_mismatch(t: CleanTables) -> DataFrame:
+    """Per department: admissions booked under it by a doctor of another department.
+
+    Admissions are first counted per (doctor, department) with a partial
+    aggregation, so the join to the doctors sees one row per pair however busy
+    a doctor is. total_admissions counts admissions of the department;
+    mismatched those whose doctor belongs to another (known) department;
+    mismatch_rate_pct is their percentage, rounded to 2 places.
+    """
+    per_pair = t.admissions.groupBy("doctor_id", "department_id").agg(F.count(F.lit(1)).alias("_n"))
+    doctors = t.doctors.select("doctor_id", F.col("department_id").alias("_doctor_department"))
+    paired = per_pair.join(doctors, on="doctor_id", how="left")
+    differs = F.col("_doctor_department").isNotNull() & (F.col("_doctor_department") != F.col("department_id"))
+    out = (paired.join(dimension(t.departments), on="department_id", how="inner")
+           .groupBy("department_name").agg(
+               F.sum("_n").cast("bigint").alias("total_admissions"),
+               F.sum(F.when(differs, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("mismatched")))
+    return (out.withColumn("mismatch_rate_pct",
+                           round_half_up(safe_ratio(F.col("mismatched") * 100, F.col("total_admissions")), 2))
+            .orderBy(F.col("mismatch_rate_pct").desc(), F.col("department_name").asc()))
+
+
+DOCTOR_DEPARTMENT_MISMATCH_SQL = with_clean_tables(f"""
+SELECT dep.department_name, count(*) AS total_admissions,
+       CAST(count(*) FILTER (WHERE doc.department_id IS NOT NULL AND doc.department_id <> a.department_id)
+            AS BIGINT) AS mismatched,
+       {sql_round('count(*) FILTER (WHERE doc.department_id IS NOT NULL AND doc.department_id <> a.department_id) * 100.0 / count(*)')} AS mismatch_rate_pct
+FROM clean_admissions a
+JOIN departments dep ON a.department_id = dep.department_id
+LEFT JOIN doctors doc ON a.doctor_id = doc.doctor_id
+GROUP BY dep.department_name
+""")

@@ -57,3 +57,14 @@ def test_departments_ordered_by_revenue(clean):
     rows = reports.department_performance(clean).collect()
     revenue = [r.total_revenue for r in rows]
     assert revenue == sorted(revenue, reverse=True)
+
+
+def test_doctor_department_mismatch(raw, clean, sf001):
+    from pyspark.sql import functions as F
+    report = reports.doctor_department_mismatch(clean)
+    assert_same_rows(report, reports.DOCTOR_DEPARTMENT_MISMATCH_SQL, sf001)
+    # the mismatches it counts are the quarantined department mismatches of known departments
+    quarantined = cleaning.validate_admission_refs(raw.admissions, raw.patients, raw.doctors, raw.departments)
+    flagged = (quarantined.where(F.array_contains("reasons", "department_mismatch"))
+               .join(raw.departments, "department_id").count())
+    assert report.agg(F.sum("mismatched")).first()[0] == flagged
