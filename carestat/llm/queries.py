@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestat.llm import byte_bpe, packing, quality, simhash, substrings, syncmers, toxicity, url_filter, warc
+from carestat.llm import attention_lm, byte_bpe, packing, quality, simhash, substrings, syncmers, toxicity, url_filter, warc
 
 URL_RULES = (
     url_filter.Rule("org/", "allow"),
@@ -58,6 +58,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every text; one document in ten is held out from learning."""
+    scored = attention_lm.score_texts(table(spark, folder, "documents"), toxicity.fold_of("doc_id", 10) != 0,
+                                      packing.default_tokenizer())
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and read the records back."""
     return warc.archive_pages(table(spark, folder, "pages")).select(

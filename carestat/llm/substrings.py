@@ -4,8 +4,8 @@ Every window of ``window`` consecutive words gets a Rabin-Karp hash. Windows
 meet by hash, and all but those of the smallest doc_id are marked; overlapping
 marks merge into maximal intervals, which are cut out. Windows travel in packed
 arrays, one for each part of the hash range, and a window that an earlier
-document of the same batch holds is marked at once, so a passage shared by very
-many documents reaches its task once per batch only.
+document of the same chunk holds is marked at once, so a passage shared by very
+many documents reaches its task once per chunk only.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,9 +25,11 @@ from carestat.llm.text import column_bytes, map_batches
 
 WORD_SEED = 0
 BASE = 0x9E3779B97F4A7C15  # an odd multiplier; hashes are taken modulo 2**64
-PACKED = "part int, doc_ids binary, contents binary, sizes binary, places binary, hashes binary"
+# Packed rows: windows to compare, windows already marked, or a chunk's table of documents.
+PACKED = "part int, chunk long, kind string, docs binary, doc_ids binary, sizes binary, places binary, hashes binary"
+NAMES = [c.split()[0] for c in PACKED.split(", ")]
 PART_BYTES = 8 << 20
-BATCH_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 20
 
 
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:
@@ -39,12 +42,12 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Steps from place to place, by byte rank: the high bytes are mostly zero and compress away."""
-    return np.diff(values, prepend=0).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Steps from value to value, by byte rank: the high bytes are mostly equal and compress away."""
+    return np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _places(planes: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel(), dtype=np.int64)
+def _values(planes: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
 
 
 def _later(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -60,95 +63,103 @@ def _later(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _rows(part: np.ndarray, doc: np.ndarray, place: np.ndarray, hashes: np.ndarray | None,
-          doc_ids: np.ndarray, contents: np.ndarray) -> list[tuple]:
-    """Packed rows, one per part; the windows come in order of document and place."""
-    order = np.argsort(part, kind="stable")
-    rows = []
-    for chosen in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
-        docs = doc[chosen]
-        starts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-        rows.append((int(part[chosen[0]]), doc_ids[docs[starts]].tobytes(), contents[docs[starts]].tobytes(),
-                     np.diff(starts, append=len(docs)).astype("<i4").tobytes(), _planes(place[chosen]),
-                     None if hashes is None else hashes[chosen].tobytes()))
-    return rows
-
-
-def _pack(texts: list[tuple[int, int, list[bytes]]], window: int, parts: int) -> pa.RecordBatch:
-    """Packed windows of some documents, and apart from them the windows that are already marked."""
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+
+
+def _windows(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, bytes, bytes, bytes]:
+    """Windows in order of document, as (documents, and packed: documents, windows of each, places)."""
+    starts = _starts(doc)
+    return doc[starts], _planes(doc[starts]), _planes(np.diff(starts, append=len(doc))), _planes(place)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.int64(), pa.string(), *[pa.binary()] * 5]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 8, kinds)], NAMES)
+
+
+def _pack(chunk: int, texts: list[tuple[int, int, list[bytes]]], window: int, parts: int) -> pa.RecordBatch:
+    """The windows of a chunk of documents (doc_id, content, words), one row per part of the hash range."""
     found = [window_hashes(words, window) for _, _, words in texts]
     sizes = [len(h) for h in found]
-    doc = np.repeat(np.arange(len(texts)), sizes)
-    place = np.concatenate([np.arange(n) for n in sizes]) if texts else np.zeros(0, np.int64)
-    hashes = np.concatenate(found) if texts else np.zeros(0, np.uint64)
-    doc_ids = np.array([t[0] for t in texts], np.int64)
-    contents = np.array([t[1] for t in texts], np.uint64)
-    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    doc, place = np.repeat(np.arange(len(texts)), sizes), np.concatenate([np.arange(n) for n in sizes])
+    hashes = np.concatenate(found)
+    doc_ids, contents = np.array([t[0] for t in texts], np.int64), np.array([t[1] for t in texts], np.int64)
+    home = chunk % parts
     later = _later(hashes, doc_ids[doc])
-    home = (contents % np.uint64(parts)).astype(np.int32)[doc]
-    rows = _rows(part[~later], doc[~later], place[~later], hashes[~later], doc_ids, contents)
-    rows += _rows(home[later], doc[later], place[later], None, doc_ids, contents)
-    columns = list(zip(*rows)) or [()] * 6
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                      [c.split()[0] for c in PACKED.split(", ")])
+    rows = [(home, chunk, "table", None, _planes(doc_ids), None, None, contents.tobytes())]
+    if later.any():
+        _, docs, number, places = _windows(doc[later], place[later])
+        rows.append((home, chunk, "marked", docs, None, number, places, None))
+    doc, place, hashes = doc[~later], place[~later], hashes[~later]
+    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    for chosen in np.split(order, _starts(part[order])[1:]):
+        own, docs, number, places = _windows(doc[chosen], place[chosen])
+        rows.append((int(part[chosen[0]]), chunk, "open", docs, _planes(doc_ids[own]), number, places,
+                     hashes[chosen].tobytes()))
+    return _batch(rows)
 
 
 def _mark(table: pa.Table) -> pa.Table:
-    """For one part of the hash range: the marked windows of each document."""
-    found = table.column("hashes").to_pylist()
-    column = lambda name, kind: [np.frombuffer(v, kind) for v in table.column(name).to_pylist()]
-    doc_ids, contents, sizes = column("doc_ids", "<i8"), column("contents", "<u8"), column("sizes", "<i4")
-    places = [_places(v) for v in table.column("places").to_pylist()]
-    known = [i for i, h in enumerate(found) if h is None]
-    open_ = [i for i, h in enumerate(found) if h is not None]
-    marked: list[tuple[int, int, bytes]] = []
-
-    def add(rows: list[int], keep: np.ndarray | None) -> None:
-        if not rows:
-            return
-        join = lambda arrays: np.concatenate([arrays[i] for i in rows])
-        size = join(sizes)
-        owner, place = np.repeat(np.arange(len(size)), size), join(places)
-        if keep is not None:
-            owner, place = owner[keep], place[keep]
-        ids, texts = join(doc_ids), join(contents).view(np.int64)
-        starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else []
-        for at, end in zip(starts, [*starts[1:], len(owner)]):
-            marked.append((int(ids[owner[at]]), int(texts[owner[at]]), place[at:end].astype("<i4").tobytes()))
-
-    add(known, None)
+    """Compare the windows of one part of the hash range; rows keep their chunks."""
+    rows = [tuple(r.values()) for r in table.select(NAMES).to_pylist()]
+    done, open_ = [r for r in rows if r[2] != "open"], [r for r in rows if r[2] == "open"]
     if open_:
-        hashes = np.concatenate([np.frombuffer(found[i], np.uint64) for i in open_])
-        owners = np.concatenate([np.repeat(doc_ids[i], sizes[i]) for i in open_])
-        add(open_, _later(hashes, owners))
-    columns = list(zip(*marked)) or [()] * 3
+        owners = np.concatenate([np.repeat(_values(r[4]), _values(r[5])) for r in open_])
+        later = _later(np.concatenate([np.frombuffer(r[7], np.uint64) for r in open_]), owners)
+        ends = np.cumsum([len(r[7]) // 8 for r in open_])
+        for r, marks in zip(open_, np.split(later, ends[:-1])):
+            if marks.any():
+                _, docs, number, places = _windows(np.repeat(_values(r[3]), _values(r[5]))[marks], _values(r[6])[marks])
+                done.append((r[0], r[1], "marked", docs, None, number, places, None))
+    return pa.Table.from_batches([_batch(done)])
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """All marked windows of each document of a chunk."""
+    rows = table.select(NAMES).to_pylist()
+    found = []
+    marked = [r for r in rows if r["kind"] == "marked"]
+    if marked:
+        doc = np.concatenate([np.repeat(_values(r["docs"]), _values(r["sizes"])) for r in marked])
+        place = np.concatenate([_values(r["places"]) for r in marked])
+        order = np.argsort(doc, kind="stable")
+        head = next(r for r in rows if r["kind"] == "table")
+        doc_ids, contents = _values(head["doc_ids"]), np.frombuffer(head["hashes"], np.int64)
+        for chosen in np.split(order, _starts(doc[order])[1:]):
+            at = doc[chosen[0]]
+            found.append((int(doc_ids[at]), int(contents[at]), place[chosen].astype("<i4").tobytes()))
+    columns = list(zip(*found)) or [()] * 3
     return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "content": pa.array(columns[1], pa.int64()),
                      "places": pa.array(columns[2], pa.binary())})
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
-    """Return doc_id, content (a hash of the text) and the marked window starts, in packed pieces."""
+    """Return doc_id, content (a hash of the text) and the marked window starts, packed as 32-bit numbers."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(-(-size // PART_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
         texts, number = [], 0
         for batch in batches:
             for doc_id, content, text in zip(batch.column("doc_id").to_pylist(), batch.column("content").to_pylist(),
                                              column_bytes(batch, "text")):
                 words = text.split()
                 if len(words) >= window:
-                    texts.append((doc_id, content & (1 << 64) - 1, words))
+                    texts.append((doc_id, content, words))
                     number += len(words)
-                if number >= BATCH_WORDS:
-                    yield _pack(texts, window, parts)
-                    texts, number = [], 0
+                if number >= CHUNK_WORDS:
+                    yield _pack(chunk, texts, window, parts)
+                    chunk, texts, number = chunk + 1, [], 0
         if texts:
-            yield _pack(texts, window, parts)
+            yield _pack(chunk, texts, window, parts)
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
-    return rows.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(
-        _mark, "doc_id long, content long, places binary")
+    return rows.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(_mark, PACKED).groupBy("chunk").applyInArrow(
+        _gather, "doc_id long, content long, places binary")
 
 
 def intervals(places: np.ndarray, window: int) -> np.ndarray:
@@ -187,7 +198,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
     """Add n_words, removed, n_removed and kept to rows that have doc_id and text."""
-    marks = repeated_windows(docs, window).groupBy("doc_id", "content").agg(F.collect_list("places").alias("places"))
+    marks = repeated_windows(docs, window).groupBy("doc_id", "content").agg(F.first("places").alias("places"))
     marks = marks.select(F.col("doc_id").alias("_doc_id"), F.col("content").alias("_content"), "places")
     joined = docs.join(marks, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_content")), "left")
     joined = joined.drop("_doc_id", "_content")
@@ -197,7 +208,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
         rows = []
         for text, places in zip(column_bytes(batch, "text"), batch.column("places").to_pylist()):
             words = text.split()
-            cuts = intervals(np.frombuffer(b"".join(places or ()), "<i4").astype(np.int64), window).tolist()
+            cuts = intervals(np.frombuffer(places or b"", "<i4").astype(np.int64), window).tolist()
             kept, at = [], 0
             for start, end in cuts:
                 kept += words[at:start]
