@@ -26,7 +26,7 @@ from carestat.llm.text import column_bytes, map_batches
 WORD_SEED = 0
 BASE = 0x9E3779B97F4A7C15  # an odd multiplier; hashes are taken modulo 2**64
 # Packed rows: windows to compare, windows already marked, or a chunk's table of documents.
-PACKED = "part int, chunk long, kind string, docs binary, doc_ids binary, sizes binary, places binary, hashes binary"
+PACKED = "part int, chunk long, kind string, doc_ids binary, sizes binary, places binary, hashes binary"
 NAMES = [c.split()[0] for c in PACKED.split(", ")]
 PART_BYTES = 8 << 20
 CHUNK_WORDS = 1 << 20
@@ -42,12 +42,21 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Steps from value to value, by byte rank: the high bytes are mostly equal and compress away."""
-    return np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """32- or 64-bit numbers by byte rank; the high bytes of small ones are zeros and compress away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _values(planes: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(planes, np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+
+
+def _pack_rising(values: np.ndarray) -> bytes:
+    return _planes(np.diff(values.astype(np.int64), prepend=0))
+
+
+def _rising(planes: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(planes, np.int64))
 
 
 def _later(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -68,37 +77,35 @@ def _starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
 
 
-def _windows(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, bytes, bytes, bytes]:
-    """Windows in order of document, as (documents, and packed: documents, windows of each, places)."""
-    starts = _starts(doc)
-    return doc[starts], _planes(doc[starts]), _planes(np.diff(starts, append=len(doc))), _planes(place)
-
-
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.int64(), pa.string(), *[pa.binary()] * 5]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 8, kinds)], NAMES)
+    kinds = [pa.int32(), pa.int64(), pa.string(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], NAMES)
 
 
 def _pack(chunk: int, texts: list[tuple[int, int, list[bytes]]], window: int, parts: int) -> pa.RecordBatch:
-    """The windows of a chunk of documents (doc_id, content, words), one row per part of the hash range."""
+    """The windows of a chunk of documents (doc_id, content, words), one row per part of the hash range.
+
+    A window's place is its number within the chunk, in order of doc_id.
+    """
+    texts.sort(key=lambda t: t[:2])
     found = [window_hashes(words, window) for _, _, words in texts]
-    sizes = [len(h) for h in found]
-    doc, place = np.repeat(np.arange(len(texts)), sizes), np.concatenate([np.arange(n) for n in sizes])
+    sizes = np.array([len(h) for h in found], np.int32)
     hashes = np.concatenate(found)
     doc_ids, contents = np.array([t[0] for t in texts], np.int64), np.array([t[1] for t in texts], np.int64)
+    owners = np.repeat(doc_ids, sizes)
+    later = _later(hashes, owners)
     home = chunk % parts
-    later = _later(hashes, doc_ids[doc])
-    rows = [(home, chunk, "table", None, _planes(doc_ids), None, None, contents.tobytes())]
-    if later.any():
-        _, docs, number, places = _windows(doc[later], place[later])
-        rows.append((home, chunk, "marked", docs, None, number, places, None))
-    doc, place, hashes = doc[~later], place[~later], hashes[~later]
-    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+    rows = [(home, chunk, "table", _pack_rising(doc_ids), _planes(sizes), None, contents.tobytes()),
+            (home, chunk, "marked", None, None, _pack_rising(np.flatnonzero(later)), None)]
+    place = np.flatnonzero(~later)
+    part = ((hashes[place] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
     order = np.argsort(part, kind="stable")
-    for chosen in np.split(order, _starts(part[order])[1:]):
-        own, docs, number, places = _windows(doc[chosen], place[chosen])
-        rows.append((int(part[chosen[0]]), chunk, "open", docs, _planes(doc_ids[own]), number, places,
-                     hashes[chosen].tobytes()))
+    for chosen in np.split(place[order], _starts(part[order])[1:]):
+        own = owners[chosen]
+        starts = _starts(own)
+        rows.append((int((hashes[chosen[0]] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)), chunk, "open",
+                     _pack_rising(own[starts]), _planes(np.diff(starts, append=len(own)).astype(np.int32)),
+                     _pack_rising(chosen), hashes[chosen].tobytes()))
     return _batch(rows)
 
 
@@ -107,33 +114,26 @@ def _mark(table: pa.Table) -> pa.Table:
     rows = [tuple(r.values()) for r in table.select(NAMES).to_pylist()]
     done, open_ = [r for r in rows if r[2] != "open"], [r for r in rows if r[2] == "open"]
     if open_:
-        owners = np.concatenate([np.repeat(_values(r[4]), _values(r[5])) for r in open_])
-        later = _later(np.concatenate([np.frombuffer(r[7], np.uint64) for r in open_]), owners)
-        ends = np.cumsum([len(r[7]) // 8 for r in open_])
-        for r, marks in zip(open_, np.split(later, ends[:-1])):
-            if marks.any():
-                _, docs, number, places = _windows(np.repeat(_values(r[3]), _values(r[5]))[marks], _values(r[6])[marks])
-                done.append((r[0], r[1], "marked", docs, None, number, places, None))
+        owners = np.concatenate([np.repeat(_rising(r[3]), _numbers(r[4], np.int32)) for r in open_])
+        later = _later(np.concatenate([np.frombuffer(r[6], np.uint64) for r in open_]), owners)
+        ends = np.cumsum([len(r[6]) // 8 for r in open_])
+        done += [(r[0], r[1], "marked", None, None, _pack_rising(_rising(r[5])[marks]), None)
+                 for r, marks in zip(open_, np.split(later, ends[:-1])) if marks.any()]
     return pa.Table.from_batches([_batch(done)])
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """All marked windows of each document of a chunk."""
+    """All marked windows of each document of a chunk, by their first words."""
     rows = table.select(NAMES).to_pylist()
-    found = []
-    marked = [r for r in rows if r["kind"] == "marked"]
-    if marked:
-        doc = np.concatenate([np.repeat(_values(r["docs"]), _values(r["sizes"])) for r in marked])
-        place = np.concatenate([_values(r["places"]) for r in marked])
-        order = np.argsort(doc, kind="stable")
-        head = next(r for r in rows if r["kind"] == "table")
-        doc_ids, contents = _values(head["doc_ids"]), np.frombuffer(head["hashes"], np.int64)
-        for chosen in np.split(order, _starts(doc[order])[1:]):
-            at = doc[chosen[0]]
-            found.append((int(doc_ids[at]), int(contents[at]), place[chosen].astype("<i4").tobytes()))
-    columns = list(zip(*found)) or [()] * 3
-    return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "content": pa.array(columns[1], pa.int64()),
-                     "places": pa.array(columns[2], pa.binary())})
+    head = next(r for r in rows if r["kind"] == "table")
+    doc_ids, contents = _rising(head["doc_ids"]), np.frombuffer(head["hashes"], np.int64)
+    ends = np.cumsum(_numbers(head["sizes"], np.int32), dtype=np.int64)
+    place = np.sort(np.concatenate([_rising(r["places"]) for r in rows if r["kind"] == "marked"]))
+    doc = np.searchsorted(ends, place, side="right")
+    word = (place - np.concatenate([[0], ends])[doc]).astype("<i4")
+    starts = _starts(doc)
+    return pa.table({"doc_id": pa.array(doc_ids[doc[starts]]), "content": pa.array(contents[doc[starts]]),
+                     "places": pa.array([w.tobytes() for w in np.split(word, starts[1:])][:len(starts)], pa.binary())})
 
 
 def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
