@@ -95,16 +95,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     """Drop every document but the one that names its group; columns stay as they are.
 
     Rows repeated under one doc_id count as one document and leave one row.
-    Rows without a doc_id stay only where no group of theirs has a named document.
+    Rows without a doc_id cannot be told apart and stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    extra = stored(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_extra")).distinct(), "simhash-extra")
-    kept = docs.join(extra, F.col("doc_id").eqNullSafe(F.col("_extra")), "left_anti")
-    again = stored(groups.groupBy("doc_id").count().where("count > 1").select(
-        F.col("doc_id").alias("_again")), "simhash-repeated")
+    groups = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null")
+    extra = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "simhash-extra")
+    again = stored(groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "simhash-repeated")
+    same = F.col("doc_id") == F.col("_id")
+    kept = docs.join(extra, same, "left_anti")
     if again.isEmpty():
         return kept
-    repeated = F.col("doc_id").eqNullSafe(F.col("_again"))
-    return kept.join(again, repeated, "left_anti").unionByName(
-        kept.join(again, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    return kept.join(again, same, "left_anti").unionByName(kept.join(again, same, "left_semi").dropDuplicates(["doc_id"]))
