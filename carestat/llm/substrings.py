@@ -43,7 +43,7 @@ def window_hashes(words: list[bytes], window: int) -> np.ndarray:
 
 def _planes(values: np.ndarray) -> bytes:
     """32- or 64-bit numbers by byte rank; the high bytes of small ones are zeros and compress away."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def _numbers(planes: bytes, kind: type) -> np.ndarray:
