@@ -169,7 +169,10 @@ def key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.bi_flat_export(_clean(spark, data_dir))
+    """Write the flat export as a headed CSV file set and return its rows."""
+    clean = _clean(spark, data_dir)
+    charts.export_bi_flat_csv(clean, job_dir(spark, "bi_flat_export"))
+    return charts.bi_flat_export(clean)
 
 
 # Latent risk and its metrics
@@ -209,7 +212,9 @@ def risk_score_classification_report(spark: SparkSession, data_dir: str) -> Data
 
 
 def _run(spark: SparkSession, data_dir: str):
-    return training.training_run(_clean(spark, data_dir), (id(spark), data_dir))
+    content = tuple(read_table(spark, data_dir, name).select(F.xxhash64("*").cast("decimal(38,0)").alias("h"))
+                    .agg(F.count("*"), F.sum("h")).first() for name in ("departments", "patients", "admissions"))
+    return training.training_run(_clean(spark, data_dir), (spark.sparkContext.applicationId, content))
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +300,7 @@ def score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = scoring.load_bundle(spark, _saved_bundle(spark, data_dir))
     out = job_dir(spark, "batch_scores")
-    store.replace_table(scoring.batch_score(bundle.model, build_features(spark, data_dir)), out)
+    store.replace_table(scoring.batch_score(bundle, build_features(spark, data_dir)), out)
     return store.read_stored(spark, out)
 
 
@@ -331,7 +336,10 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.adhoc_sql(_clean(spark, data_dir), jobs.EXAMPLE_ADHOC_SQL)
+    """Store the clean tables, then run SQL text over the stored ones."""
+    root = job_dir(spark, "adhoc_sql")
+    jobs.store_clean_tables(_clean(spark, data_dir), root)
+    return jobs.adhoc_sql(jobs.read_clean_tables(spark, root), jobs.EXAMPLE_ADHOC_SQL)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:

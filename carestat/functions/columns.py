@@ -98,5 +98,5 @@ def money_text(x: str | Column, symbol: str = "₹") -> Column:
 
 
 def one_place_text(x: str | Column, suffix: str) -> Column:
-    """A number to one place, halves to even, followed by a suffix."""
-    return F.concat(F.format_string("%.1f", F.bround(_col(x), 1)), F.lit(suffix))
+    """A number to one place, halves to even, followed by a suffix; null stays null."""
+    return F.when(_col(x).isNotNull(), F.concat(F.format_string("%.1f", F.bround(_col(x), 1)), F.lit(suffix)))

@@ -12,7 +12,6 @@ from carestat.plans.cleaning import CleanTables
 
 TEST_SHARE_TENTHS = 2  # 20% of each class is held out
 SPLIT_SEED = 42
-MAX_CATEGORY_VALUES = 10_000
 
 
 def build_features(t: CleanTables) -> DataFrame:
@@ -71,51 +70,24 @@ def stratified_split(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
                           .alias("split"))
 
 
-def encode_sql(codes_rows: list[tuple[str, str, int]]) -> str:
-    """SQL adding ``f_<feature>`` numeric columns: codes for text (unknown is null)."""
-    by_feature: dict[str, list[tuple[str, int]]] = {c: [] for c in TEXT_FEATURES}
-    for feature, value, code in codes_rows:
-        by_feature[feature].append((value, code))
-    exprs = []
-    for feature in FEATURES:
-        if feature in TEXT_FEATURES:
-            pairs = sorted(by_feature[feature], key=lambda x: x[1])
-            whens = " ".join(f"WHEN {_sql_str(v)} THEN {int(code)}" for v, code in pairs)
-            body = f"CASE `{feature}` {whens} END" if whens else "NULL"
-            exprs.append(f"CAST({body} AS DOUBLE) AS `f_{feature}`")
-        else:
-            exprs.append(f"CAST(`{feature}` AS DOUBLE) AS `f_{feature}`")
-    return f"SELECT *, {', '.join(exprs)} FROM __THIS__"
-
-
-def _sql_str(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def collect_codes(codes: DataFrame) -> list[tuple[str, str, int]]:
-    """Bring the code table to the driver, refusing an unreasonably large one."""
-    rows = codes.limit(MAX_CATEGORY_VALUES + 1).collect()
-    if len(rows) > MAX_CATEGORY_VALUES:
-        raise ValueError("too many distinct text feature values to encode")
-    return [(r.feature, r.value, r.code) for r in rows]
-
-
 def encode(df: DataFrame, codes: DataFrame) -> DataFrame:
-    """Replace the three text features by their integer codes with joins (distributed)."""
+    """Add a numeric ``f_<feature>`` per feature; text becomes its code, unknown text null.
+
+    The codes are joined from their table, however many values a feature has.
+    """
     out = df
     for feature in TEXT_FEATURES:
         table = codes.where(F.col("feature") == feature).select(
-            F.col("value").alias(feature), F.col("code").alias(f"_{feature}_code"))
-        out = (out.join(table, on=feature, how="left")
-               .withColumn(feature, F.col(f"_{feature}_code")).drop(f"_{feature}_code"))
-    return out
+            F.col("value").alias("_value"), F.col("code").cast("double").alias(f"f_{feature}"))
+        out = out.join(table, out[feature] == F.col("_value"), "left").drop("_value")
+    return out.withColumns({f"f_{c}": F.col(c).cast("double") for c in FEATURES if c not in TEXT_FEATURES})
 
 
 def scaling_stats(train_encoded: DataFrame) -> DataFrame:
     """Per feature, in feature order: mean, population std, and scale (std, or 1 when 0)."""
     aggs = []
     for c in FEATURES:
-        x = F.col(c).cast("double")
+        x = F.col(f"f_{c}")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
     wide = train_encoded.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("feature"),

@@ -3,15 +3,15 @@
 The training table is checkpointed to the shared folder once (cutting the
 cleaning lineage, so a lost executor re-reads it instead of recomputing the
 joins), the weighted training rows are persisted for the iterative fits, and
-each model becomes a ``PipelineModel`` bundle: code the text features, scale
-(logistic regression only), assemble, predict. The bundle is what scoring
+each model becomes a ``PipelineModel`` bundle: scale (logistic regression only),
+assemble, predict; the text features are coded from the code table before it. The bundle is what scoring
 and saving use, so the saved model applies exactly the training transforms.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -53,24 +53,19 @@ class TrainingRun:
     scores: dict[str, DataFrame]
     comparison: DataFrame
     winner: str
-    codes_rows: list = field(default_factory=list)
     forest: object = None
 
 
-def encoder_stage(codes_rows) -> SQLTransformer:
-    return SQLTransformer(statement=fx.encode_sql(codes_rows))
-
-
-def predict(bundle: PipelineModel, df: DataFrame) -> DataFrame:
+def predict(bundle: PipelineModel, codes: DataFrame, df: DataFrame) -> DataFrame:
     """Add ``probability`` (of class 1, double) to rows carrying the nine features."""
     keep = df.columns
-    out = bundle.transform(df)
+    out = bundle.transform(fx.encode(df, codes))
     return out.select(*keep, vector_to_array("probability").getItem(1).alias("probability")) \
         if "probability" not in keep else out
 
 
-def _scores(bundle: PipelineModel, test: DataFrame) -> DataFrame:
-    scored = predict(bundle, test.select("admission_id", *FEATURES, LABEL))
+def _scores(bundle: PipelineModel, codes: DataFrame, test: DataFrame) -> DataFrame:
+    scored = predict(bundle, codes, test.select("admission_id", *FEATURES, LABEL))
     return scored.select(
         "admission_id", F.col(LABEL).cast("int").alias(LABEL), "probability",
         (F.col("probability") > F.lit(domain.RISK_THRESHOLD)).cast("int").alias("prediction"))
@@ -95,15 +90,13 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     features = fx.build_features(t)
     split = fx.stratified_split(features).checkpoint(eager=True)
     # codes are fitted on every row of the training table, before the split is used
-    codes = fx.category_codes(split.drop("split"))
-    codes_rows = fx.collect_codes(codes)
-    encoder = encoder_stage(codes_rows)
+    codes = fx.category_codes(split.drop("split")).checkpoint(eager=True)
 
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     weights = fx.balanced_weights(train)
-    encoded_train = encoder.transform(train)
-    scaling = fx.scaling_stats(encoded_train.select(*[F.col(f"f_{c}").alias(c) for c in FEATURES]))
+    encoded_train = fx.encode(train, codes)
+    scaling = fx.scaling_stats(encoded_train)
     stats_rows = [(r.feature, r.mean, r.scale) for r in scaling.collect()]  # nine rows
     scaler = SQLTransformer(statement=fx.scale_sql(stats_rows))
     # spread the training rows over every core: the fits make many passes over them
@@ -136,11 +129,11 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     weighted.unpersist()
 
     bundles = {
-        domain.LOGISTIC_REGRESSION: PipelineModel(stages=[encoder, scaler, z_assembler, lr_model]),
-        domain.DECISION_TREE: PipelineModel(stages=[encoder, tree_assembler, dt_model]),
-        domain.RANDOM_FOREST: PipelineModel(stages=[encoder, tree_assembler, rf_model]),
+        domain.LOGISTIC_REGRESSION: PipelineModel(stages=[scaler, z_assembler, lr_model]),
+        domain.DECISION_TREE: PipelineModel(stages=[tree_assembler, dt_model]),
+        domain.RANDOM_FOREST: PipelineModel(stages=[tree_assembler, rf_model]),
     }
-    scores = {name: _scores(b, test).persist(StorageLevel.MEMORY_AND_DISK) for name, b in bundles.items()}
+    scores = {name: _scores(b, codes, test).persist(StorageLevel.MEMORY_AND_DISK) for name, b in bundles.items()}
     with ThreadPoolExecutor(max_workers=len(scores)) as pool:
         metric_rows = list(pool.map(lambda item: _metrics_row(*item).first(), scores.items()))
     schema = _metrics_row(domain.LOGISTIC_REGRESSION, scores[domain.LOGISTIC_REGRESSION]).schema
@@ -149,14 +142,14 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     winner = ranked[0]["Model"]
     return TrainingRun(features=features, codes=codes, split=split, scaling=scaling, weights=weights,
                        bundles=bundles, scores=scores, comparison=comparison, winner=winner,
-                       codes_rows=codes_rows, forest=rf_model)
+                       forest=rf_model)
 
 
 _RUNS: dict[tuple, TrainingRun] = {}
 
 
 def training_run(t: CleanTables, key: tuple) -> TrainingRun:
-    """Fit once per session and data set; later calls reuse the fitted models."""
+    """Fit once per key, which names the session and the content of the input tables."""
     if key not in _RUNS:
         _RUNS[key] = train_readmission_models(t)
     return _RUNS[key]

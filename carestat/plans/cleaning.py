@@ -87,7 +87,8 @@ def clean_admissions_from_current(current: DataFrame) -> DataFrame:
         "length_of_stay": stay_from_dates(),
         "readmitted_within_30_days": F.coalesce(F.col("readmitted_within_30_days"), F.lit(0)).cast("int"),
     }
-    joined = current.join(medians, on="department_id", how="left")
+    # one row per department: broadcast, so that the admissions are not shuffled by a few keys
+    joined = current.join(F.broadcast(medians), on="department_id", how="left")
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c)
                            for c in CLEAN_ADMISSION_COLUMNS])
 

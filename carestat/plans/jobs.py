@@ -62,6 +62,12 @@ def load_clean_tables(raw: RawTables, out_root: str, admission_buckets: int | No
     return _summary(spark, rows, "table_name string, row_count bigint, column_count int")
 
 
+def store_clean_tables(t: CleanTables, out_root: str) -> None:
+    """Write the four clean tables as new versions under ``out_root``."""
+    for name in CLEAN_TABLE_NAMES:
+        store.replace_table(getattr(t, name), f"{out_root.rstrip('/')}/{name}")
+
+
 def read_clean_tables(spark: SparkSession, out_root: str) -> CleanTables:
     """The clean tables written by ``load_clean_tables``."""
     out = out_root.rstrip("/")
