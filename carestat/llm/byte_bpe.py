@@ -61,13 +61,17 @@ class Transducer:
 
     def merge(self, piece: bytes) -> list[bytes]:
         """Plain merging, lowest rank first."""
+        rank, none = self.ranks.get, len(self.ranks)
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks)), i)
-                          for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+        while pairs and (lowest := min(pairs)) < none:
+            i = pairs.index(lowest)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], none)
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
         return parts
 
     def _apart(self, left: int, right: int) -> bool:
@@ -76,7 +80,7 @@ class Transducer:
         if left == NONE:
             return self.merge(b) == [b]
         a = self._bytes[left]
-        return self.merge(a + b) == [a, b]
+        return a + b not in self.ranks and self.merge(a + b) == [a, b]
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         guesses, ended = [], None
@@ -90,7 +94,9 @@ class Transducer:
             if child in self._inner:
                 guesses.append((last, child, out))
         guesses.append(ended)  # the guess that a token starts next always comes last
-        shared = len(os.path.commonprefix([out for _, _, out in guesses]))
+        shared = 0
+        while shared < len(ended[2]) and all(out[shared:shared + 1] == ended[2][shared:shared + 1] for _, _, out in guesses):
+            shared += 1
         emitted = ended[2][:shared]
         target = tuple((last, node, out[shared:]) for last, node, out in guesses)
         at = self._index.get(target)
