@@ -67,8 +67,9 @@ def near_pairs(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
         "a", F.col("h.half").alias("half"), F.explode(masks).alias("mask"), "h").select(
         "a", "half", F.col("h.value").bitwiseXOR(F.col("mask")).alias("value"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    # the planner takes the probes for as small as the table that they come from, and would broadcast them
     return probes.alias("p").join(
-        table.alias("t"), (F.col("p.half") == F.col("t.half")) & (F.col("p.value") == F.col("t.value")) & close
+        table.hint("merge").alias("t"), (F.col("p.half") == F.col("t.half")) & (F.col("p.value") == F.col("t.value")) & close
     ).select("a", "b").distinct()
 
 
