@@ -14,7 +14,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from functools import cache, lru_cache
+from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,21 +37,21 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000) -> None:
         self.ranks = ranks
         self.max_states = max_states
-        self._children: dict[tuple[int, int], int] = {}
+        self._children: dict[int, int] = {}  # by node and byte
         self._token = [NONE]
         self._inner: set[int] = set()
         self._bytes = {i: token for token, i in ranks.items()}
         for token, i in ranks.items():
             node = 0
             for byte in token:
-                child = self._children.get((node, byte))
+                child = self._children.get(node << 8 | byte)
                 if child is None:
-                    child = self._children[node, byte] = len(self._token)
+                    child = self._children[node << 8 | byte] = len(self._token)
                     self._token.append(NONE)
                     self._inner.add(node)
                 node = child
             self._token[node] = i
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.edges = cache(self._edges)
         self._reset()
 
     def _reset(self) -> None:
@@ -59,33 +60,54 @@ class Transducer:
         self._index = {self._states[0]: 0}
         self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def merge(self, piece: bytes) -> list[bytes]:
-        """Plain merging, lowest rank first."""
-        rank, none = self.ranks.get, len(self.ranks)
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-        while pairs and (lowest := min(pairs)) < none:
+    def _edges(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]] | None:
+        """The parts at a token's left and right edge while it is merged, each with the rank that ends it.
+
+        None if plain merging, lowest rank first, does not lead to the token.
+        """
+        rank, none, whole = self.ranks.get, len(self.ranks), self._bytes[token]
+        parts = [whole[i:i + 1] for i in range(len(whole))]
+        left, right = [], []
+        while len(parts) > 1:
+            pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
+            lowest = min(pairs)
+            if lowest == none:
+                return None
             i = pairs.index(lowest)
+            if i == 0:
+                left.append((parts[0], lowest))
+            if i == len(pairs) - 1:
+                right.append((parts[-1], lowest))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del pairs[i]
-            if i < len(pairs):
-                pairs[i] = rank(parts[i] + parts[i + 1], none)
-            if i:
-                pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
-        return parts
-
-    def _apart(self, left: int, right: int) -> bool:
-        """Whether merging the two tokens' bytes gives just these two tokens."""
-        b = self._bytes[right]
-        if left == NONE:
-            return self.merge(b) == [b]
-        a = self._bytes[left]
-        return a + b not in self.ranks and self.merge(a + b) == [a, b]
+        return [*left, (whole, none)], [*right, (whole, none)]
+
+    def apart(self, left: int, right: int) -> bool:
+        """Whether merging the two tokens' bytes gives just these two tokens.
+
+        It does unless a merge across their border comes before those that
+        replace the parts beside the border.
+        """
+        after = self.edges(right)
+        if left == NONE or after is None:
+            return after is not None
+        rank, none = self.ranks.get, len(self.ranks)
+        before, after = iter(self.edges(left)[1]), iter(after[0])
+        (a, a_ends), (b, b_ends) = next(before), next(after)
+        while True:
+            across = rank(a + b, none)
+            if across < a_ends and across <= b_ends and across != none:
+                return False
+            if a_ends == b_ends == none:
+                return True
+            if a_ends <= b_ends:
+                a, a_ends = next(before)
+            else:
+                b, b_ends = next(after)
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         guesses, ended = [], None
         for last, node, out in self._states[state]:
-            child = self._children.get((node, byte))
+            child = self._children.get(node << 8 | byte)
             if child is None:
                 continue
             token = self._token[child]
@@ -95,10 +117,12 @@ class Transducer:
                 guesses.append((last, child, out))
         guesses.append(ended)  # the guess that a token starts next always comes last
         shared = 0
-        while shared < len(ended[2]) and all(out[shared:shared + 1] == ended[2][shared:shared + 1] for _, _, out in guesses):
+        for ids in zip(*[out for _, _, out in guesses]):
+            if ids.count(ids[0]) < len(ids):
+                break
             shared += 1
         emitted = ended[2][:shared]
-        target = tuple((last, node, out[shared:]) for last, node, out in guesses)
+        target = tuple([(last, node, out[shared:]) for last, node, out in guesses]) if shared else tuple(guesses)
         at = self._index.get(target)
         if at is None:
             at = self._index[target] = len(self._states)
@@ -119,11 +143,12 @@ class Transducer:
             state = move[0]
             if move[1]:
                 ids += move[1]
-        return ids + list(self._states[state][-1][2])
+        ids += self._states[state][-1][2]
+        return ids
 
 
 class PieceIds(dict):
-    """Encoded pieces of recent texts as little-endian 32-bit bytes."""
+    """Encoded pieces of recent texts as the bytes of 32-bit integers."""
 
     def __init__(self, transducer: Transducer, limit: int = 1_000_000) -> None:
         self._transducer = transducer
@@ -132,7 +157,7 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self._limit:
             self.clear()
-        self[piece] = ids = np.array(self._transducer.encode(piece.encode()), "<i4").tobytes()
+        self[piece] = ids = array("i", self._transducer.encode(piece.encode())).tobytes()
         return ids
 
 
@@ -171,7 +196,7 @@ def encode_texts(docs: DataFrame, ranks: str | None = None, pattern: str = SPLIT
         pieces, split = _encoder(path).__getitem__, regex.compile(pattern).findall
         packed = [b"".join(map(pieces, split(text or ""))) for text in batch.column("text").to_pylist()]
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids array<int>")
