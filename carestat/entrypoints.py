@@ -157,7 +157,7 @@ def age_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_readmitters(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _clean(spark, data_dir)
-    return dashboard.frequent_readmitters(dashboard.dashboard_view(t), t.patients)
+    return dashboard.frequent_readmitters(dashboard.dashboard_view(t, with_patients=False), t.patients)
 
 
 def patient_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

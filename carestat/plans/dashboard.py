@@ -37,13 +37,14 @@ def _as_date(value):
 
 
 def dashboard_view(t: CleanTables, department: str = ALL, start=None, end=None,
-                   with_doctors: bool = True, with_city: bool = True) -> DataFrame:
+                   with_doctors: bool = True, with_city: bool = True, with_patients: bool = True) -> DataFrame:
     """Clean admissions joined to departments, doctors and clean patient rows.
 
     ``department`` 'All' means no department filter; the date filter applies
     only when both ``start`` and ``end`` are given, both ends included.
     ``with_doctors=False`` gives the chart job's view, which skips the
-    doctors join.
+    doctors join; ``with_patients=False`` leaves out the patient rows for
+    results that aggregate admissions first.
     """
     admissions = t.admissions
     start, end = _as_date(start), _as_date(end)
@@ -57,6 +58,8 @@ def dashboard_view(t: CleanTables, department: str = ALL, start=None, end=None,
     if with_doctors:
         view = view.join(t.doctors.select("doctor_id", "doctor_name"), on="doctor_id", how="inner")
         extra.append("doctor_name")
+    if not with_patients:
+        return view.select(*CLEAN_ADMISSION_COLUMNS, *extra)
     patient_cols = ["age", "age_group", "gender"] + (["city"] if with_city else [])
     view = view.join(t.patients.select("patient_id", *patient_cols), on="patient_id", how="inner")
     return view.select(*CLEAN_ADMISSION_COLUMNS, *extra, *patient_cols)
@@ -175,16 +178,20 @@ def age_group_counts(view: DataFrame) -> DataFrame:
             .groupBy("age_group").agg(F.count(F.lit(1)).cast("bigint").alias("count")))
 
 
-def frequent_readmitters(view: DataFrame, clean_patients: DataFrame, k: int = TOP_READMITTERS) -> DataFrame:
-    """The k patients of the view with most readmissions among those admitted more than once.
+def frequent_readmitters(visits: DataFrame, clean_patients: DataFrame, k: int = TOP_READMITTERS) -> DataFrame:
+    """The k patients with most readmissions among those admitted more than once.
 
-    Aggregate and cut to k before joining back to the patient rows, so the
-    join touches only k patient ids.
+    ``visits`` is the view without patient rows. It is reduced to one row per
+    patient before it meets them; an admission counts once for each row of its
+    patient. Only the k patients found are joined back to names and ages.
     """
-    per_patient = (view.groupBy("patient_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_admissions"),
-        F.sum(LABEL).cast("bigint").alias("readmissions"),
+    copies = clean_patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_copies"))
+    per_patient = (visits.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.sum(LABEL).alias("_readmitted"),
         F.avg("billing_amount").alias("_avg_bill"))
+        .join(copies, "patient_id")
+        .select("patient_id", "_avg_bill", (F.col("_visits") * F.col("_copies")).alias("total_admissions"),
+                (F.col("_readmitted") * F.col("_copies")).alias("readmissions"))
         .where(F.col("total_admissions") > 1))
     top = per_patient.orderBy(F.col("readmissions").desc(), F.col("patient_id").asc()).limit(k)
     named = clean_patients.select("patient_id", "name", "age").join(F.broadcast(top), on="patient_id")

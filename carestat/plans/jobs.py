@@ -32,47 +32,39 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def load_clean_tables(raw: RawTables, out_root: str, admission_buckets: int | None = None,
-                      catalog_prefix: str = "carestat") -> DataFrame:
+def load_clean_tables(raw: RawTables, out_root: str) -> DataFrame:
     """Clean the raw tables and replace the stored clean tables under ``out_root``.
 
     Departments and doctors are stored unchanged, patients and admissions
-    cleaned; admissions are bucketed by patient_id (registered in the
-    catalog as ``<prefix>_admissions``) so joins to patients on a stored
-    copy need no shuffle of the fact table. The cleaning audit is stored
-    beside them. Returns table_name, row_count, column_count per table.
+    cleaned, the cleaning audit beside them. Returns table_name, row_count,
+    column_count per table.
     """
-    spark = raw.admissions.sparkSession
-    buckets = admission_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = out_root.rstrip("/")
-    tables = {
-        "departments": raw.departments,
-        "doctors": raw.doctors,
-        "patients": clean_patients(raw.patients),
-    }
-    for name, df in tables.items():
-        store.replace_table(df, f"{out}/{name}")
-    store.replace_bucketed_table(clean_admissions(raw.admissions), f"{catalog_prefix}_admissions",
-                                 f"{out}/admissions", "patient_id", buckets)
-    store.replace_table(cleaning_audit(raw.patients, raw.admissions), f"{out}/cleaning_audit")
-    rows = []
-    for name in CLEAN_TABLE_NAMES:
-        stored = store.read_stored(spark, f"{out}/{name}", _CLEAN_SCHEMAS[name])
-        rows.append((name, stored.count(), len(stored.columns)))
-    return _summary(spark, rows, "table_name string, row_count bigint, column_count int")
+    t = CleanTables(departments=raw.departments, doctors=raw.doctors, patients=clean_patients(raw.patients),
+                    admissions=clean_admissions(raw.admissions))
+    store_clean_tables(t, out_root, cleaning_audit=cleaning_audit(raw.patients, raw.admissions))
+    stored = read_clean_tables(raw.admissions.sparkSession, out_root)
+    rows = [(name, getattr(stored, name).count(), len(getattr(stored, name).columns)) for name in CLEAN_TABLE_NAMES]
+    return _summary(raw.admissions.sparkSession, rows, "table_name string, row_count bigint, column_count int")
 
 
-def store_clean_tables(t: CleanTables, out_root: str) -> None:
-    """Write the four clean tables as new versions under ``out_root``."""
-    for name in CLEAN_TABLE_NAMES:
-        store.replace_table(getattr(t, name), f"{out_root.rstrip('/')}/{name}")
+def store_clean_tables(t: CleanTables, out_root: str, **beside: DataFrame) -> None:
+    """Replace the four clean tables, and any given ``beside`` them, all at once.
+
+    Admissions are laid out by ranges of patient_id, so that a reader of some
+    patients skips most files; a patient with very many admissions spreads
+    over several files.
+    """
+    order = ["patient_id", "admission_id"]
+    tables = {name: getattr(t, name) for name in CLEAN_TABLE_NAMES}
+    tables["admissions"] = t.admissions.repartitionByRange(*order).sortWithinPartitions(*order)
+    store.replace_together({**tables, **beside}, out_root)
 
 
 def read_clean_tables(spark: SparkSession, out_root: str) -> CleanTables:
-    """The clean tables written by ``load_clean_tables``."""
-    out = out_root.rstrip("/")
-    t = {name: store.read_stored(spark, f"{out}/{name}", _CLEAN_SCHEMAS[name]) for name in CLEAN_TABLE_NAMES}
-    return CleanTables(**t)
+    """The newest complete set of clean tables."""
+    folder = store.current_folder(spark, out_root)
+    return CleanTables(**{name: spark.read.schema(_CLEAN_SCHEMAS[name]).parquet(f"{folder}/{name}")
+                          for name in CLEAN_TABLE_NAMES})
 
 
 def _store_all(results: dict[str, DataFrame], out_root: str, label: str) -> DataFrame:
@@ -125,7 +117,8 @@ def dashboard_panels(t: CleanTables, out_root: str, department: str = dashboard.
         "diagnosis_counts": dashboard.diagnosis_counts(view),
         "admission_age_histogram": dashboard.admission_age_histogram(view),
         "age_group_counts": dashboard.age_group_counts(view),
-        "frequent_readmitters": dashboard.frequent_readmitters(view, t.patients),
+        "frequent_readmitters": dashboard.frequent_readmitters(
+            dashboard.dashboard_view(t, department, start, end, with_patients=False), t.patients),
         "filter_options": dashboard.filter_options(unfiltered),
     }
     try:

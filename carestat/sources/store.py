@@ -104,27 +104,19 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return write_version(df, root, 0 if current is None else current + 1, partition_by)
 
 
-def replace_bucketed_table(df: DataFrame, name: str, root: str, key: str, buckets: int) -> str:
-    """Make ``df`` the current content at ``root``, bucketed and sorted by ``key``.
+def replace_together(tables: dict[str, DataFrame], root: str) -> str:
+    """Make the tables the current content at ``root``, all at once.
 
-    Rows are hash-partitioned on the key into as many partitions as buckets,
-    so each task writes one bucket file. The new version is registered in
-    the catalog as table ``name``; joins and aggregations on ``key`` over
-    that table need no shuffle of it.
+    They share one version folder, which counts only after the last of them
+    is written; until then readers see the complete earlier set.
     """
-    spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     current = latest_version(spark, root)
-    path = new_version_path(root, 0 if current is None else current + 1)
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"table {name} exists and is not an external table")
-        spark.sql(f"DROP TABLE `{name}`")  # external: only the catalog entry goes, no files
-    (df.repartition(buckets, key)
-     .write.mode("errorifexists").format("parquet")
-     .bucketBy(buckets, key).sortBy(key)
-     .option("path", path)
-     .saveAsTable(name))
-    return path
+    folder = new_version_path(root, 0 if current is None else current + 1)
+    for name, df in tables.items():
+        _writer(df, None).parquet(f"{folder}/{name}")
+    mark_complete(spark, folder)
+    return folder
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
@@ -134,13 +126,18 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SUCCESS}"), False).close()
 
 
-def read_stored(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The newest complete version of a stored table."""
+def current_folder(spark: SparkSession, root: str) -> str:
+    """Folder of the newest complete version."""
     version = latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no complete table at {root}")
+    return version_path(spark, root, version)
+
+
+def read_stored(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The newest complete version of a stored table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(spark, root, version))
+    return reader.parquet(current_folder(spark, root))
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: StructType) -> DataFrame:

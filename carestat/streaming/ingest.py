@@ -15,22 +15,16 @@ the same offsets and the same state: no record is lost or applied twice.
   admission over the latest snapshot and the later changes; ``compact``
   writes a new snapshot. Work per micro-batch grows with the batch, not
   with the table.
-* ``stream_monthly_trend``: a per-admission stateful operator
-  (``applyInPandasWithState``) remembers the month and bill of the current
-  version; a newer version emits a retraction of the old one and an
-  addition of the new one. Each micro-batch folds these deltas into the
-  month table (one row per month), summing bills exactly as decimals so a
-  retraction cancels exactly.
+* ``stream_monthly_trend``: keeps the same change log. Each micro-batch joins
+  its changed admissions to their versions stored before it, takes those out
+  of their months and adds the new ones. Bills are summed as decimals fine
+  enough for every stored digit, so that a retraction cancels exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carestat.functions.columns import year_month
 from carestat.operators.dedup import latest_per_key
@@ -40,9 +34,8 @@ from carestat.sources import store
 
 MONTHLY_COLUMNS = ["month", "admissions_count", "revenue"]
 _MONTHLY_SCHEMA = "month string, admissions_count bigint, revenue double"
-_MONTH_STATE = "month string, admissions_count bigint, bill_total decimal(38,6), bills bigint"
-_DELTA_SCHEMA = "month string, d_count bigint, d_bill double, d_bills bigint"
-_KEY_STATE = "recorded_at timestamp, month string, bill double"
+_MONTH_STATE = "month string, admissions_count bigint, bill_total decimal(38,18), bills bigint"
+SNAPSHOT_EVERY = 50  # micro-batches; bounds how many change folders a reader merges
 
 
 def admissions_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
@@ -54,9 +47,14 @@ def admissions_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str) -> None:
-    query = (stream.writeStream
-             .outputMode(output_mode)
+def _run_newest(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Pass each micro-batch's changed admissions, in their newest version, to ``handler``."""
+    rest = [c for c in ADMISSION_COLUMNS if c != KEY]
+    newest = (stream.groupBy(KEY)
+              .agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
+              .select(KEY, "_row.*"))
+    query = (newest.writeStream
+             .outputMode("update")
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -75,22 +73,33 @@ def _snapshots(root: str) -> str:
     return f"{root.rstrip('/')}/snapshots"
 
 
-def append_changes(batch: DataFrame, batch_id: int, root: str) -> None:
+def append_changes(batch: DataFrame, batch_id: int, root: str) -> str:
     """Sink of one micro-batch: its changed current rows, as change folder ``batch_id``."""
-    store.write_version(batch.select(*ADMISSION_COLUMNS), _changes(root), batch_id)
+    path = store.write_version(batch.select(*ADMISSION_COLUMNS), _changes(root), batch_id)
+    if batch_id and batch_id % SNAPSHOT_EVERY == 0:
+        compact(batch.sparkSession, root)
+    return path
+
 
+def current_table(spark: SparkSession, root: str, before: int | None = None,
+                  only: DataFrame | None = None) -> DataFrame:
+    """The current version of every admission: newest row per id over snapshot and changes.
 
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every admission: newest row per id over snapshot and changes."""
-    snapshot = store.latest_version(spark, _snapshots(root))
+    ``before`` gives the table as it was before that micro-batch, ``only``
+    limits it to the admissions of another frame.
+    """
+    snapshot = store.latest_version(spark, _snapshots(root), below=before)
     parts = []
     if snapshot is not None:
         parts.append(store.version_path(spark, _snapshots(root), snapshot))
     changes = store.complete_versions(spark, _changes(root))
-    parts += [path for batch_id, path in sorted(changes.items()) if snapshot is None or batch_id > snapshot]
+    parts += [path for batch_id, path in sorted(changes.items())
+              if (snapshot is None or batch_id > snapshot) and (before is None or batch_id < before)]
     if not parts:
         return spark.createDataFrame([], ADMISSIONS)
     rows = spark.read.schema(ADMISSIONS).parquet(*parts)
+    if only is not None:
+        rows = rows.join(only.select(KEY), KEY, "left_semi")
     return latest_per_key(rows, KEY, VERSION)
 
 
@@ -110,78 +119,46 @@ def ingest_current_admissions(spark: SparkSession, source_dir: str, root: str, c
     new files from the checkpoint. Returns the current table.
     """
     stream = admissions_stream(spark, source_dir, files_per_batch, file_glob)
-    rest = [c for c in ADMISSION_COLUMNS if c != KEY]
-    newest = (stream.groupBy(KEY)
-              .agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
-              .select(KEY, "_row.*"))
-    _run(newest, lambda df, batch_id: append_changes(df, batch_id, root), checkpoint, "update")
+    _run_newest(stream, lambda df, batch_id: append_changes(df, batch_id, root), checkpoint)
     return current_table(spark, root)
 
 
 # Monthly counts and revenue with retraction of replaced versions
 
 
-_DELTA_COLUMNS = ["month", "d_count", "d_bill", "d_bills"]
+def _months(root: str) -> str:
+    return f"{root.rstrip('/')}/months"
 
 
-def _month_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per admission: retract the replaced version's month, add the new version's.
+def _month_totals(rows: DataFrame, retract: bool = False) -> DataFrame:
+    """Admissions and bills per month, negative where they are to be taken out."""
+    bill = F.col("billing_amount").cast("decimal(38,18)")
+    totals = {"admissions_count": F.count(F.lit(1)), "bill_total": F.coalesce(F.sum(bill), F.lit(0).cast("decimal(38,18)")),
+              "bills": F.count("billing_amount")}
+    return rows.groupBy(year_month("admission_date").alias("month")).agg(
+        *[(-total if retract else total).alias(name) for name, total in totals.items()])
 
-    Called once per admission of a micro-batch, so it stays lean: plain numpy
-    access to the few rows of one admission, no per-call pandas reshaping.
-    """
-    newest = None
-    for pdf in batches:
-        stamps = pdf["recorded_at"].to_numpy()
-        i = int(stamps.argmax())
-        if newest is None or stamps[i] > newest[0]:
-            newest = (stamps[i], pdf["month"].iat[i], pdf["billing_amount"].iat[i])
-    at, month, bill = newest
-    at = pd.Timestamp(at)
-    bill = None if pd.isna(bill) else float(bill)
-    months, counts, bills, billed = [], [], [], []
-    if state.exists:
-        old_at, old_month, old_bill = state.get
-        if at <= pd.Timestamp(old_at):
-            return
-        months.append(old_month)
-        counts.append(-1)
-        bills.append(-old_bill if old_bill is not None else 0.0)
-        billed.append(-1 if old_bill is not None else 0)
-    months.append(month)
-    counts.append(1)
-    bills.append(bill if bill is not None else 0.0)
-    billed.append(1 if bill is not None else 0)
-    state.update((at.to_pydatetime(), month, bill))
-    yield pd.DataFrame({"month": months, "d_count": counts, "d_bill": bills, "d_bills": billed},
-                       columns=_DELTA_COLUMNS)
-
-
-def fold_month_deltas(deltas: DataFrame, batch_id: int, root: str) -> None:
-    """Sink of one micro-batch: add its deltas to the month table (version batch_id + 1)."""
-    spark = deltas.sparkSession
-    version = batch_id + 1
-    base = store.latest_version(spark, root, below=version)
-    previous = (spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, root, base))
+
+def fold_months(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Sink of one micro-batch: store its changes and update the month table (version batch_id + 1)."""
+    spark, version = batch.sparkSession, batch_id + 1
+    changed = spark.read.schema(ADMISSIONS).parquet(append_changes(batch, batch_id, root))
+    replaced = current_table(spark, root, before=batch_id, only=changed)
+    base = store.latest_version(spark, _months(root), below=version)
+    previous = (spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, _months(root), base))
                 if base is not None else spark.createDataFrame([], _MONTH_STATE))
-    change = deltas.groupBy("month").agg(
-        F.sum("d_count").alias("admissions_count"),
-        F.sum(F.col("d_bill").cast("decimal(38,6)")).alias("bill_total"),
-        F.sum("d_bills").alias("bills"))
-    merged = (previous.unionByName(change)
-              .groupBy("month").agg(F.sum("admissions_count").cast("bigint").alias("admissions_count"),
-                                    F.sum("bill_total").cast("decimal(38,6)").alias("bill_total"),
-                                    F.sum("bills").cast("bigint").alias("bills"))
+    merged = (previous.unionByName(_month_totals(changed)).unionByName(_month_totals(replaced, retract=True))
+              .groupBy("month").agg(*[F.sum(c).alias(c) for c in ("admissions_count", "bill_total", "bills")])
               .where(F.col("admissions_count") > 0))
-    store.write_version(merged, root, version)
+    store.write_version(merged, _months(root), version)
 
 
 def monthly_table(spark: SparkSession, root: str) -> DataFrame:
     """month, admissions_count and revenue (null when no bill) of the latest complete version."""
-    version = store.latest_version(spark, root)
+    version = store.latest_version(spark, _months(root))
     if version is None:
         return spark.createDataFrame([], _MONTHLY_SCHEMA)
-    rows = spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, root, version))
+    rows = spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, _months(root), version))
     return rows.select(
         "month", "admissions_count",
         F.when(F.col("bills") > 0, F.col("bill_total").cast("double")).alias("revenue")).orderBy("month")
@@ -191,12 +168,8 @@ def stream_monthly_trend(spark: SparkSession, source_dir: str, root: str, checkp
                          files_per_batch: int | None = None,
                          file_glob: str = "*.parquet") -> DataFrame:
     """Keep monthly admission counts and revenue of the current versions up to date."""
-    stream = admissions_stream(spark, source_dir, files_per_batch, file_glob).select(
-        KEY, VERSION, year_month("admission_date").alias("month"), "billing_amount")
-    deltas = stream.groupBy(KEY).applyInPandasWithState(
-        _month_deltas, outputStructType=_DELTA_SCHEMA, stateStructType=_KEY_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    _run(deltas, lambda df, batch_id: fold_month_deltas(df, batch_id, root), checkpoint, "append")
+    stream = admissions_stream(spark, source_dir, files_per_batch, file_glob)
+    _run_newest(stream, lambda df, batch_id: fold_months(df, batch_id, root), checkpoint)
     return monthly_table(spark, root)
 
 

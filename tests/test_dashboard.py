@@ -48,8 +48,9 @@ def test_panel(name, view, sf001):
     assert_same_rows(fn(view), sql, sf001)
 
 
-def test_frequent_readmitters(view, clean, sf001):
-    assert_same_rows(d.frequent_readmitters(view, clean.patients), d.FREQUENT_READMITTERS_SQL, sf001)
+def test_frequent_readmitters(clean, sf001):
+    visits = d.dashboard_view(clean, with_patients=False)
+    assert_same_rows(d.frequent_readmitters(visits, clean.patients), d.FREQUENT_READMITTERS_SQL, sf001)
 
 
 def test_patient_age_histogram(clean, sf001):
@@ -89,7 +90,8 @@ def test_empty_selection_panels(clean):
     assert opts.departments == [] and opts.min_date is None
     assert d.admission_age_histogram(view).count() == 0
     assert d.stay_distribution(view).count() == 0
-    assert d.frequent_readmitters(view, clean.patients).count() == 0
+    visits = d.dashboard_view(clean, department="No Such Department", with_patients=False)
+    assert d.frequent_readmitters(visits, clean.patients).count() == 0
 
 
 def test_histogram_counts_add_up(clean):

@@ -100,7 +100,8 @@ def test_view_filters_and_panels(clean):
     assert sorted(r.admission_id for r in window.collect()) == [2, 3]
     split = {r.insurance_type: r["count"] for r in dashboard.insurance_split(view).collect()}
     assert split == {"Government": 2, "None": 2, "Private": 2}
-    readmitters = dashboard.frequent_readmitters(view, clean.patients).collect()
+    readmitters = dashboard.frequent_readmitters(
+        dashboard.dashboard_view(clean, with_patients=False), clean.patients).collect()
     assert sorted((r.name, r.age) for r in readmitters) == [("Bo", 12.0), ("Di", 42.5), ("Di", 65.0)]
 
 

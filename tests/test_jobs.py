@@ -22,25 +22,36 @@ def clean(raw):
 
 def test_load_clean_tables_and_rerun(spark, raw, tmp_path, sf001):
     out = str(tmp_path / "clean")
-    first = jobs.load_clean_tables(raw, out, admission_buckets=4, catalog_prefix="load_test")
+    first = jobs.load_clean_tables(raw, out)
     assert_same_rows(first, jobs.LOAD_CLEAN_TABLES_SQL, sf001)
     # a second run replaces the tables: same rows, nothing doubled
-    second = jobs.load_clean_tables(raw, out, admission_buckets=4, catalog_prefix="load_test")
+    second = jobs.load_clean_tables(raw, out)
     assert sorted(first.collect()) == sorted(second.collect())
     stored = jobs.read_clean_tables(spark, out)
     assert stored.admissions.count() == first.where("table_name = 'admissions'").first().row_count
-    assert store.read_stored(spark, f"{out}/cleaning_audit").count() == 1
+    assert spark.read.parquet(f"{store.current_folder(spark, out)}/cleaning_audit").count() == 1
     # the rerun wrote new versions next to the first ones; nothing was removed
-    assert store.committed_versions(spark, f"{out}/patients") == [0, 1]
+    assert store.committed_versions(spark, out) == [0, 1]
 
 
-def test_bucketed_admissions_join_without_shuffle(spark, raw, tmp_path):
+def test_admissions_are_laid_out_by_patient(spark, clean, tmp_path):
     out = str(tmp_path / "clean")
-    jobs.load_clean_tables(raw, out, admission_buckets=4, catalog_prefix="bucket_test")
-    table = spark.table("bucket_test_admissions")
-    per_patient = table.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
-    plan = per_patient._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange hashpartitioning" not in plan
+    jobs.store_clean_tables(clean, out)
+    files = jobs.read_clean_tables(spark, out).admissions.groupBy(F.input_file_name()).agg(
+        F.min("patient_id").alias("low"), F.max("patient_id").alias("high")).orderBy("low", "high").collect()
+    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
+
+
+def test_stopped_reload_keeps_the_earlier_tables(spark, raw, clean, tmp_path):
+    out = str(tmp_path / "clean")
+    jobs.load_clean_tables(raw, out)
+    before = {name: getattr(jobs.read_clean_tables(spark, out), name).count() for name in jobs.CLEAN_TABLE_NAMES}
+    stop = F.raise_error(F.lit("stopped for the test")).cast("long")
+    fewer = CleanTables(departments=clean.departments.limit(3), doctors=clean.doctors.limit(3), patients=clean.patients.limit(3),
+                        admissions=clean.admissions.withColumn("doctor_id", stop))
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.store_clean_tables(fewer, out)
+    assert before == {name: getattr(jobs.read_clean_tables(spark, out), name).count() for name in jobs.CLEAN_TABLE_NAMES}
 
 
 def test_unfinished_table_is_refused(spark, raw, tmp_path):

@@ -30,7 +30,7 @@ def test_no_python_in_plans(clean, raw):
     view = dashboard.dashboard_view(clean)
     frames = [fn(clean) for fn in reports.BUSINESS_QUERIES.values()]
     frames += [dashboard.kpis(view), dashboard.stay_distribution(view), dashboard.frequent_readmitters(
-        view, clean.patients), dashboard.admission_age_histogram(view)]
+        dashboard.dashboard_view(clean, with_patients=False), clean.patients), dashboard.admission_age_histogram(view)]
     frames.append(risk.risk_score(raw.admissions, raw.patients))
     for df in frames:
         plan = plan_of(df)
@@ -42,9 +42,17 @@ def test_departments_are_broadcast(clean):
     assert re.search(r"BroadcastHashJoin \[department_id#\d+L\], \[department_id#\d+L\], Inner", plan)
 
 
+def test_patients_are_reduced_before_their_rows_are_joined(clean):
+    visits = dashboard.dashboard_view(clean, with_patients=False)
+    plan = dashboard.frequent_readmitters(visits, clean.patients)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [i for i, line in enumerate(plan.splitlines()) if re.search(r"Join Inner, \(patient_id", line)]
+    below = plan.splitlines()[joins[-1]:]
+    assert any("Aggregate [patient_id" in line and "_visits" in line for line in below)
+
+
 def test_date_filter_reaches_the_stored_scan(spark, raw, tmp_path):
     out = str(tmp_path / "clean")
-    jobs.load_clean_tables(raw, out, admission_buckets=4, catalog_prefix="plan_test")
+    jobs.load_clean_tables(raw, out)
     stored = jobs.read_clean_tables(spark, out)
     view = dashboard.dashboard_view(stored, start=dt.date(2023, 1, 1), end=dt.date(2023, 3, 31))
     text = plan_of(view)
