@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat.llm import attention_lm, byte_bpe, packing, quality, simhash, substrings, syncmers, toxicity, url_filter, warc
+from carestat.llm.text import stored
 
 URL_RULES = (
     url_filter.Rule("org/", "allow"),
@@ -26,7 +27,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL by path rules and blocked hosts."""
     pages = table(spark, folder, "pages")
     hosts = url_filter.with_url_parts(pages.select("url")).select("host").distinct()
-    keys = url_filter.stored(url_filter.listed_hosts(hosts, BLOCKED_HOST_TERMS), "url-hosts")
+    keys = stored(url_filter.listed_hosts(hosts, BLOCKED_HOST_TERMS), "url-hosts")
     return url_filter.judge_urls(pages, URL_RULES, keys)
 
 
@@ -36,8 +37,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every text to byte-level BPE ids and decode it; digests of both."""
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(table(spark, folder, "documents")))
+    """Encode every text to byte-level BPE ids, store them and decode them; digests of both.
+
+    Were the ids not stored, each task would run two Python workers at a time.
+    """
+    encoded = stored(byte_bpe.encode_texts(table(spark, folder, "documents")), "bpe-ids")
+    decoded = byte_bpe.decode_ids(encoded)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from carestat.session import job_dir
 
+# Spark sends 10,000 rows at once by default; as Python objects these take several times their size.
+SLICE_ROWS = 1000
+
 
 def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
     """A text column as UTF-8 bytes; null reads as the empty text.
@@ -22,11 +25,11 @@ def column_bytes(batch: pa.RecordBatch, name: str) -> list[bytes]:
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch],
                 schema: str | StructType) -> DataFrame:
-    """Apply a function to each Arrow batch of the frame."""
+    """Apply a function to the frame's Arrow batches, a slice of ``SLICE_ROWS`` rows at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield function(batch)
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                yield function(batch.slice(at, SLICE_ROWS))
     return df.mapInArrow(run, schema)
 
 
