@@ -18,7 +18,7 @@ from carestat.operators.metrics import classification_report
 from carestat.plans import approx, charts, cleaning, dashboard, defects, jobs, merge, reports, risk
 from carestat.plans.cleaning import CleanTables
 from carestat.schemas import ADMISSIONS
-from carestat.session import job_dir
+from carestat.session import job_dir, shared_dir
 from carestat.sources import store
 from carestat.sources.csv import csv_roundtrip
 from carestat.sources.tables import read_raw_tables, read_table
@@ -229,22 +229,29 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.class_balance(build_features(spark, data_dir))
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table, computed once for jobs that read it several times."""
+    shared_dir(spark)  # make sure checkpoints have a home
+    return build_features(spark, data_dir).checkpoint()
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.stratified_split(build_features(spark, data_dir))
+    return fx.stratified_split(_stored_features(spark, data_dir))
 
 
-def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = stratified_split(spark, data_dir)
+def _train_rows(features: DataFrame) -> DataFrame:
+    split = fx.stratified_split(features)
     return split.where(F.col("split") == "train").drop("split")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = build_features(spark, data_dir)
-    return fx.scaling_stats(fx.encode(_train_rows(spark, data_dir), fx.category_codes(features)))
+    features = _stored_features(spark, data_dir)
+    codes = fx.category_codes(features).checkpoint()
+    return fx.scaling_stats(fx.encode(_train_rows(features), codes))
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.balanced_weights(_train_rows(spark, data_dir))
+    return fx.balanced_weights(_train_rows(_stored_features(spark, data_dir)))
 
 
 def logistic_regression_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,7 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     """Build the training table, split it, fit the three models and compare them."""
     spark: SparkSession = t.admissions.sparkSession
     shared_dir(spark)  # make sure checkpoints have a home
-    features = fx.build_features(t)
+    features = fx.build_features(t).checkpoint(eager=True)
     split = fx.stratified_split(features).checkpoint(eager=True)
     # codes are fitted on every row of the training table, before the split is used
     codes = fx.category_codes(split.drop("split")).checkpoint(eager=True)

@@ -4,12 +4,14 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carestat.operators.sampling import flag_smallest
 from carestat.plans import approx, defects
 from carestat.plans.cleaning import clean_admissions, current_admissions, department_bill_medians
 from carestat.schemas import ADMISSIONS
 from carestat.sources.csv import LOADER_NULL_TOKENS, csv_roundtrip, read_csv, write_csv
+from carestat.sources.store import read_stored
 from carestat.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -122,10 +124,20 @@ def test_csv_loader_tokens_and_malformed(spark, tmp_path):
     path = str(tmp_path / "odd_csv")
     write_csv(df, path)
     schema = "admission_id bigint, insurance_type string, admission_date date"
-    from pyspark.sql.types import StructType
     st = StructType.fromDDL(schema)
     kept = {r.admission_id: r for r in read_csv(spark, path, st).collect()}
     assert kept[1].insurance_type == "None"
     loader = read_csv(spark, path, st, null_tokens=LOADER_NULL_TOKENS, flag_malformed=True).collect()
     by_flag = Counter((r._malformed, r.insurance_type) for r in loader)
     assert by_flag == Counter([(False, None), (True, None), (True, "Private")])
+
+
+def test_csv_keeps_any_text_and_stores_malformed_rows(spark, tmp_path):
+    # made-up cells with line breaks, quotes and backslashes, and one id that does not parse
+    texts = ["two\nlines", "a \r\n break", 'said "so"', '"', "back\\slash", "ends with \\", '\\"', " , ", "é\t"]
+    rows = [(str(i), t) for i, t in enumerate(texts)] + [("x", "kept")]
+    df = spark.createDataFrame(rows, "admission_id string, diagnosis string")
+    root = str(tmp_path / "texts")
+    back = csv_roundtrip(df, root, StructType.fromDDL("admission_id bigint, diagnosis string")).collect()
+    assert {(r.admission_id, r.diagnosis) for r in back} == {*enumerate(texts), (None, "kept")}
+    assert [tuple(r) for r in read_stored(spark, f"{root}_malformed").collect()] == [(None, "kept")]

@@ -133,3 +133,15 @@ def test_training_job_summary(spark, run, tmp_path):
     assert rows["train_rows"].row_count + rows["test_rows"].row_count == rows["training_table"].row_count
     assert rows["model_bundle"].detail == run.winner
     assert scoring.load_bundle(spark, str(tmp_path / "bundles")).model_name == run.winner
+
+
+def test_scaling_values_by_hand(spark):
+    rows = [(20.0, 4, "Female"), (40.0, 4, "Male"), (60.0, 4, "Female"), (80.0, 4, "Male")]
+    df = spark.createDataFrame(rows, "age double, length_of_stay int, gender string").selectExpr(
+        "*", "500.0D billing_amount", "1L department_id", "1 admission_month", "0 is_emergency",
+        "'None' insurance_type", "'Discharged' discharge_status")
+    stats = {r.feature: (r.mean, round(r["std"], 6), round(r.scale, 6))
+             for r in fx.scaling_stats(fx.encode(df, fx.category_codes(df))).collect()}
+    assert stats["age"] == (50.0, 22.36068, 22.36068)  # square root of 500
+    assert stats["gender"] == (0.5, 0.5, 0.5)  # codes 0 and 1
+    assert stats["length_of_stay"] == (4.0, 0.0, 1.0)  # a constant is not scaled
