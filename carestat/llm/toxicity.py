@@ -1,17 +1,19 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-The examples lie in blocks of an inverted index that also holds each term's
-largest weight per block. These bound the cosine that a block can reach, so
-blocks are opened from the most promising on, until none left can change the
-nearest neighbours: the search is exact. Neighbours vote with a weight that
+All words count; those whose presence depends on the label weigh more. Rare
+terms have posting lists of the examples. The most widespread ones lie in blocks
+of like examples, with each term's largest weight per block. These bound the
+cosine that a block can reach, so blocks that cannot change the nearest
+neighbours stay closed: the search is exact. Neighbours vote with a weight that
 falls with their distance, and votes are mapped to probabilities.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,43 +31,76 @@ def terms_of(text: bytes) -> list[bytes]:
     return text.translate(FOLD).split()
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the ranges one after another, and the range that each belongs to."""
+    sizes = ends - starts
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(source)) + (starts - np.cumsum(sizes) + sizes)[source], source
+
+
 @dataclass(frozen=True)
 class Neighbours:
-    """Distinct example vectors in blocks, with the label weights of each."""
+    """Distinct example vectors, with the label weights of each.
+
+    Widespread terms have a row in every block, the others have postings.
+    """
 
-    vectors: np.ndarray  # examples x terms, unit length
-    block_max: np.ndarray  # terms x blocks
+    row: np.ndarray  # by term: its row in the blocks, or -1
+    blocks: np.ndarray  # blocks x rows x examples of a block
+    largest: np.ndarray  # rows x blocks
+    postings: np.ndarray  # by term: its first posting, and the end of the last one
+    example: np.ndarray  # by posting
+    weight: np.ndarray  # by posting
     toxic: np.ndarray
     clean: np.ndarray
     members: list[list[int]]
-    block: int = 32
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine, with it; ties go to the earlier example."""
-        bounds = weights @ self.block_max[terms]
-        found, scores = np.empty(0, np.int64), np.empty(0)
-        for at in np.argsort(-bounds, kind="stable"):
-            if len(found) == k and bounds[at] < scores[-1] - 1e-9 or bounds[at] <= 0:
-                break
-            rows = slice(at * self.block, (at + 1) * self.block)
-            scores = np.concatenate([scores, self.vectors[rows, terms] @ weights])
-            found = np.concatenate([found, np.arange(rows.start, min(rows.stop, len(self.vectors)))])
-            best = np.lexsort((found, -scores.round(12)))[:k]
-            found, scores = found[best], scores[best]
-        return found[scores > 0], scores[scores > 0]
-
-
-def build_index(vectors: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ids: list[int]) -> Neighbours:
-    """Merge equal vectors, put alike ones side by side and keep each block's maxima."""
-    distinct, group = np.unique(vectors.round(6), axis=0, return_inverse=True)
-    group = group.reshape(-1)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, first: int = 2) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of highest cosine, with it; ties go to the earlier example.
+
+        The ``first`` most promising blocks tell which of the others to open.
+        """
+        rows = self.row[terms]
+        rare, wide = terms[rows < 0], weights[rows >= 0].astype(np.float32)
+        at, source = _ranges(self.postings[rare], self.postings[rare + 1])
+        size = self.blocks.shape[2]
+        from_rare = np.bincount(self.example[at], weights[rows < 0][source] * self.weight[at],
+                                len(self.blocks) * size).reshape(-1, size)
+        rows = rows[rows >= 0]
+        bounds = from_rare.max(axis=1) + wide @ self.largest[rows]
+        order = np.argsort(-bounds, kind="stable")
+        scores, least = np.zeros(from_rare.shape), 0.0
+        for some in (order[:first], order[first:]):
+            some = some[bounds[some] >= least - 1e-6]
+            scores[some] = from_rare[some] + wide @ self.blocks[some[:, None], rows]
+            least = np.partition(scores, -k, axis=None)[-k] if scores.size > k else 0.0
+        scores = scores.ravel()
+        found = np.flatnonzero((scores > 0) & (scores >= least - 1e-6))
+        found = found[np.lexsort((found, -scores[found].round(6)))[:k]]
+        return found, scores[found]
+
+
+def build_index(vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, toxic: np.ndarray, weight: np.ndarray,
+                ids: list[int], size: int = 256, widespread: int = 1024) -> Neighbours:
+    """Merge equal vectors (terms, weights), put alike ones side by side and keep each block's maxima."""
+    groups: dict[bytes, int] = {}
+    group = np.array([groups.setdefault(t.tobytes() + w.round(6).tobytes(), len(groups)) for t, w in vectors])
+    distinct = [vectors[i] for i in np.unique(group, return_index=True)[1]]
+    spread = np.bincount(np.concatenate([t for t, _ in distinct]), minlength=n_terms)
+    rank = np.argsort(np.argsort(-spread, kind="stable"))
+    # texts of one language share their most widespread terms
+    order = sorted(range(len(distinct)), key=lambda i: np.sort(rank[distinct[i][0]])[:8].tolist())
     members: list[list[int]] = [[] for _ in distinct]
     for doc_id, g in zip(ids, group):
         members[g].append(doc_id)
-    order = np.lexsort((distinct.max(axis=1), distinct.argmax(axis=1)))
-    distinct = distinct[order]
-    starts = np.arange(0, len(distinct), Neighbours.block)
-    return Neighbours(distinct, np.maximum.reduceat(distinct, starts, axis=0).T.copy(),
+    example = np.repeat(np.arange(len(order)), [len(distinct[i][0]) for i in order])
+    term, value = (np.concatenate([distinct[i][side] for i in order]) for side in (0, 1))
+    wide = rank[term] < widespread
+    blocks = np.zeros((-(-len(order) // size), min(widespread, n_terms), size), np.float32)
+    blocks[example[wide] // size, rank[term[wide]], example[wide] % size] = value[wide]
+    by_term = np.flatnonzero(~wide)[np.argsort(term[~wide], kind="stable")]
+    return Neighbours(np.where(rank < widespread, rank, -1), blocks, blocks.max(axis=2).T.copy(),
+                      np.searchsorted(term[by_term], np.arange(n_terms + 1)), example[by_term], value[by_term],
                       np.bincount(group, weight * (toxic == 1), len(order))[order],
                       np.bincount(group, weight * (toxic == 0), len(order))[order],
                       [members[i] for i in order])
@@ -74,18 +109,19 @@ def build_index(vectors: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ids:
 @dataclass
 class ToxicityModel:
     column: dict[bytes, int]
-    idf: np.ndarray
+    term_weight: np.ndarray  # by column; the last one is for words that no example has
     index: Neighbours | None
     k: int
     steps: tuple[np.ndarray, np.ndarray] | None = None  # votes and their probabilities
     without_terms: float = 0.0
 
-    def vector(self, words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Columns and unit-length TF-IDF weights of the indexed terms among the words."""
-        counts = Counter(self.column[w] for w in words if w in self.column)
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + np.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / (np.sqrt(weights @ weights) or 1.0)
+    def vector(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Columns and TF-IDF weights of the indexed terms; all words together have unit length."""
+        terms = np.fromiter(map(self.column.get, counts, repeat(len(self.column))), np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.term_weight[terms]
+        weights /= np.sqrt(weights @ weights) or 1.0
+        order = np.argsort(terms)[:np.count_nonzero(terms < len(self.column))]
+        return terms[order], weights[order]
 
     def vote(self, terms: np.ndarray, weights: np.ndarray, own: tuple[int, float] | None = None):
         """Share of toxic weight among the neighbours; ``own`` is an example left out of its own vote."""
@@ -99,7 +135,7 @@ class ToxicityModel:
         return (near @ toxic / total if total > 1e-9 else 0.5), found, cosine
 
     def score(self, text: bytes) -> tuple[float, np.ndarray, np.ndarray]:
-        terms, weights = self.vector(terms_of(text))
+        terms, weights = self.vector(Counter(terms_of(text)))
         if not len(terms) or self.steps is None:
             return self.without_terms, np.empty(0, np.int64), np.empty(0)
         vote, found, cosine = self.vote(terms, weights)
@@ -118,21 +154,18 @@ def rising_steps(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tu
     return at[:, 0] / at[:, 2], (at[:, 1] + 0.01) / (at[:, 2] + 0.02)
 
 
-def train(texts: list[Iterable[bytes]], toxic: np.ndarray, weight: np.ndarray, ids: list[int],
-          terms: list[bytes], idf: np.ndarray, k: int) -> ToxicityModel:
-    """Index the examples and calibrate with each example's vote from the others."""
-    model = ToxicityModel({t: i for i, t in enumerate(terms)}, idf, None, k)
-    sparse = [model.vector(words) for words in texts]
-    has = np.array([len(t) > 0 for t, _ in sparse], bool)
+def train(texts: list[dict[bytes, int]], toxic: np.ndarray, weight: np.ndarray, ids: list[int],
+          column: dict[bytes, int], term_weight: np.ndarray, k: int) -> ToxicityModel:
+    """Index the examples' word counts and calibrate with each example's vote from the others."""
+    model = ToxicityModel(column, term_weight, None, k)
+    vectors = [model.vector(counts) for counts in texts]
+    has = np.array([len(t) > 0 for t, _ in vectors], bool)
     rest = weight[~has]
     model.without_terms = float((rest @ toxic[~has] + 0.01) / (rest.sum() + 1)) if len(texts) else 0.0
     if has.any():
-        dense = np.zeros((int(has.sum()), len(terms)))
         chosen = np.flatnonzero(has)
-        for row, i in enumerate(chosen):
-            dense[row, sparse[i][0]] = sparse[i][1]
-        model.index = build_index(dense, toxic[has], weight[has], [ids[i] for i in chosen])
-        votes = np.array([model.vote(*sparse[i], (toxic[i], weight[i]))[0] for i in chosen])
+        model.index = build_index([vectors[i] for i in chosen], len(column), toxic[has], weight[has], [ids[i] for i in chosen])
+        votes = np.array([model.vote(*vectors[i], (toxic[i], weight[i]))[0] for i in chosen])
         model.steps = rising_steps(votes, toxic[has], weight[has])
     return model
 
@@ -150,46 +183,49 @@ def _example_terms(examples: DataFrame) -> DataFrame:
                        "doc_id long, toxic int, content long, terms array<string>, counts array<int>")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_score: float = 20.0) -> list[str]:
-    """Terms whose presence depends most on the label, by the chi-square statistic.
+def _dependence(texts: list[dict[bytes, int]], toxic: np.ndarray, column: dict[bytes, int]) -> np.ndarray:
+    """By column: 1, and more the more a term's presence depends on the label.
 
-    Equal texts count once, and a term needs 5 texts and 1% of the toxic ones,
-    so that a group of copies does not bring in its own words.
+    The excess is the root of the chi-square statistic above its 5% limit.
     """
-    texts = examples.dropDuplicates(["content"])
-    sizes = {r[0]: r[1] for r in texts.groupBy("toxic").count().collect()}
-    n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
-    a, b = F.col("a"), F.col("n") - F.col("a")
-    score = F.lit(float(n0 + n1)) * (a * n0 - b * n1) ** 2 / (F.col("n") * (n0 + n1 - F.col("n")) * n0 * n1)
-    found = texts.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.sum("toxic").cast("double").alias("a"), F.count("*").cast("double").alias("n")).where(
-        (F.col("n") >= max(5, n1 / 100)) & (F.col("n") < n0 + n1) & (score >= min_score))
-    return [r[0] for r in found.orderBy(score.desc(), "term").select("term").limit(max_terms).collect()] if n0 and n1 else []
-
-
-def _document_frequency(docs: DataFrame, terms: list[str]) -> tuple[int, dict[str, int]]:
-    """How many of all documents there are and hold each of a bounded list of terms."""
-    wanted = {t.encode() for t in terms}
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = Counter(t for text in column_bytes(batch, "text") for t in wanted.intersection(terms_of(text)))
-        return pa.RecordBatch.from_arrays(
-            [pa.array([None, *(t.decode() for t in counts)], pa.string()),
-             pa.array([batch.num_rows, *counts.values()], pa.int64())], ["term", "n"])
-
-    found = {r[0]: r[1] for r in map_batches(docs.select("text"), run, "term string, n long").groupBy("term").agg(
-        F.sum("n")).collect()}
-    return found.pop(None, 0), found
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_terms: int = 512,
-                 k: int = 25) -> ToxicityModel:
+    held = [np.fromiter(map(column.__getitem__, counts), np.int64, len(counts)) for counts in texts]
+    a, b = (np.bincount(np.concatenate([np.empty(0, np.int64), *(h for h, t in zip(held, toxic) if t == label)]),
+                        minlength=len(column)).astype(float) for label in (1, 0))
+    n1, n0 = float((toxic == 1).sum()), float((toxic == 0).sum())
+    spread = (a + b) * (n0 + n1 - a - b) * n0 * n1
+    return 1 + np.sqrt(np.maximum((n0 + n1) * (a * n0 - b * n1) ** 2 / np.maximum(spread, 1) - 3.84, 0))
+
+
+def _document_frequency(docs: DataFrame, column: dict[bytes, int]) -> tuple[int, np.ndarray]:
+    """How many of all documents there are, and how many hold each of the terms."""
+    shared = docs.sparkSession.sparkContext.broadcast(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = shared.value
+        counts = np.zeros(len(wanted) + 1, np.int64)  # the last one counts the documents
+        for batch in batches:
+            for text in column_bytes(batch, "text"):
+                held = wanted.keys() & set(terms_of(text))
+                counts[np.fromiter(map(wanted.__getitem__, held), np.int64, len(held))] += 1
+            counts[-1] += batch.num_rows
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["term", "n"])
+
+    found = docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(column) + 1)
+    counts[found["term"].to_numpy()] = found["n"].to_numpy()
+    return int(counts[-1]), counts[:-1]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, k: int = 25) -> ToxicityModel:
     """Index a bounded sample of labelled documents.
 
     ``labels`` (doc_id, toxic) holds the rows to learn from; null labels are
     ignored and the larger of repeated ones counts. At most ``per_class``
     examples of each label are drawn by a hash and weighted to stand for all
-    rows of their label. Document frequencies come from all of ``docs``.
+    rows of their label. All their terms are indexed, and document frequencies
+    come from all of ``docs``. A word that no example has weighs as if one more
+    example had it.
     """
     spark = docs.sparkSession
     known = stored(labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -199,24 +235,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_
     chosen = F.broadcast(spark.createDataFrame(drawn, known.schema))
     examples = stored(_example_terms(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")),
                       "toxicity-examples")
-    terms = _telling_terms(examples, max_terms)
-    total, frequency = _document_frequency(docs, terms)
-    idf = np.array([np.log((1 + total) / (1 + frequency.get(t, 0))) + 1 for t in terms])
-    rows = examples.select("doc_id", "toxic", F.filter(F.arrays_zip("terms", "counts"), lambda x: x.terms.isin(terms))
-                           .alias("found")).orderBy("doc_id", "content").collect()
-    toxic = np.array([r.toxic for r in rows], np.int64)
+    rows = examples.orderBy("doc_id", "content").toArrow()
+    texts = [dict(zip((t.encode() for t in terms), counts)) for terms, counts in
+             zip(rows["terms"].to_pylist(), rows["counts"].to_pylist())]
+    column = {t: i for i, t in enumerate(dict.fromkeys(t for counts in texts for t in counts))}
+    total, frequency = _document_frequency(docs, column)
+    idf = np.log((1 + total) / (1 + np.append(frequency, total / (len(texts) + 1)))) + 1
+    toxic = rows["toxic"].to_numpy().astype(np.int64)
+    once = np.unique(rows["content"].to_numpy(), return_index=True)[1]  # equal texts count once
+    telling = _dependence([texts[i] for i in once], toxic[once], column)
     sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
     weight = np.array([sizes[c] for c in toxic.tolist()]) / np.maximum(np.bincount(toxic, minlength=2)[toxic], 1)
-    texts = [[x.terms.encode() for x in r.found for _ in range(x.counts)] for r in rows]
-    return train(texts, toxic, weight, [r.doc_id for r in rows], [t.encode() for t in terms], idf, k)
+    return train(texts, toxic, weight, rows["doc_id"].to_pylist(), column, idf * np.append(telling, 1.0), k)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, evidence: int = 3) -> DataFrame:
     """Return doc_id, ``score`` (0 to 1) and the nearest examples per row of ``docs``.
 
-    ``evidence`` lists the nearest examples with their cosine. A text without
-    any indexed term, null and empty ones included, has no neighbours and gets
-    the share of toxic examples among such texts. Repeated rows and null
+    ``evidence`` lists the nearest examples with their cosine. A text that has
+    no word in common with the examples, null and empty ones included, has no
+    neighbours and gets the share of toxic examples among texts without words. Repeated rows and null
     doc_ids are scored like any other; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
