@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestat.llm import attention_lm, byte_bpe, packing, quality, simhash, substrings, syncmers, toxicity, url_filter, warc
+from carestat.llm import (attention_lm, byte_bpe, language, packing, quality, search, simhash, substrings, syncmers, toxicity,
+                          url_filter, warc)
 from carestat.llm.text import stored
 
 URL_RULES = (
@@ -99,3 +100,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, toxicity_labels(spark, folder)))
     return scored.select("doc_id", F.coalesce(toxicity.fold_of("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
                          "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every text; one document in four is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(toxicity.fold_of("doc_id", 4) == 2, F.lit(False))
+    labelled = language.label_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
