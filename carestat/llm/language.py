@@ -7,12 +7,9 @@ languages over the words of a text, where each change of language has a price.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_right
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +25,39 @@ SCRIPTS = ((0x0000, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530,
            (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x1380, "other"), (0x1E00, "Latin"), (0x1F00, "Greek"),
            (0x2000, "other"), (0x3040, "Kana"), (0x3100, "Han"), (0xA000, "other"), (0xAC00, "Hangul"),
            (0xD7B0, "other"), (0xF900, "Han"), (0xFB00, "other"), (0x20000, "Han"), (0x40000, "other"))
-STARTS = [start for start, _ in SCRIPTS]
-NAMES = sorted({name for _, name in SCRIPTS})
+SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 GRAM_SLOTS = 1 << 16
 SCRIPT_SHARE = 0.01  # a language uses a script that makes this share of its letters
 SMOOTHING = 0.5
-MEMORY_WORDS = 200_000
-LETTER_RUN = re.compile(r"[^\W\d_]+")
+BLOCK = 1 << 20  # letters scored at once
 
 
-def script_of(letter: str) -> int:
-    return NAMES.index(SCRIPTS[bisect_right(STARTS, ord(letter)) - 1][1])
+@cache
+def letter_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each code point is a letter, whether it is white space, and its script."""
+    points = range(0x110000)
+    starts = np.array([start for start, _ in SCRIPTS])
+    names = np.array([SCRIPT_NAMES.index(name) for _, name in SCRIPTS], np.uint8)
+    return (np.fromiter(map(str.isalpha, map(chr, points)), bool), np.fromiter(map(str.isspace, map(chr, points)), bool),
+            names[np.searchsorted(starts, np.arange(0x110000), side="right") - 1])
 
 
-def gram_slots(word: str) -> list[int]:
-    """Slots of the two- and three-letter sequences of a lower-cased word with its borders."""
-    framed = f" {word} "
-    return [crc32(framed[i:i + n].encode()) % GRAM_SLOTS for n in (2, 3) for i in range(len(framed) - n + 1)]
+def letter_grams(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of a text: their words, scripts, and slots of the two and three letters around them.
+
+    Words are counted from 0 and lie between white space; all but letters counts as a border.
+    """
+    letter, space, script = letter_tables()
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    blank = np.concatenate([[True], space[codes]])
+    word = np.cumsum(blank[:-1] & ~blank[1:], dtype=np.int32) - 1
+    at = np.flatnonzero(letter[codes])
+    framed = np.concatenate([[0], np.where(letter[codes], codes, 0), [0]]).astype(np.uint64)
+    pairs = framed[at] * np.uint64(0x110000) + framed[at + 1]
+    triples = pairs * np.uint64(0x110000) + framed[at + 2]
+    # multiplying by a large odd number spreads the keys over the high bits
+    slots = [(key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int32) for key in (pairs, triples)]
+    return word[at], script[codes[at]], *slots
 
 
 @dataclass(frozen=True)
@@ -70,25 +83,23 @@ def fit_languages(docs: DataFrame, per_language: int = 5000, change: float = 12.
         F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(float(per_language << 30)) / F.col("count"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[str, Counter] = defaultdict(Counter)
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                words[lang].update(LETTER_RUN.findall(text.lower()))
-        for lang, found in words.items():
-            slots, scripts = np.zeros(GRAM_SLOTS, np.int64), np.zeros(len(NAMES), np.int64)
-            for word, n in found.items():
-                np.add.at(slots, gram_slots(word), n)
-                scripts[script_of(word[0])] += n * len(word)
-            counts = np.concatenate([slots, scripts])
-            at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])],
+                _, scripts, pairs, triples = letter_grams(text)
+                found = totals.setdefault(lang, np.zeros(GRAM_SLOTS + len(SCRIPT_NAMES), np.int64))
+                for slots in (pairs, triples, GRAM_SLOTS + scripts.astype(np.int32)):
+                    np.add.at(found, slots, 1)
+        for lang, found in totals.items():
+            at = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(found[at])],
                                              ["lang", "slot", "n"])
 
     table = chosen.select("lang", "text").mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(
         F.sum("n").alias("n")).toArrow()
     found = table.column("lang").to_pylist()
     languages = sorted(set(found))
-    counts = np.zeros((GRAM_SLOTS + len(NAMES), len(languages)))
+    counts = np.zeros((GRAM_SLOTS + len(SCRIPT_NAMES), len(languages)))
     counts[table.column("slot").to_numpy(), [languages.index(lang) for lang in found]] = table.column("n").to_numpy()
     grams, letters = counts[:GRAM_SLOTS] + SMOOTHING, counts[GRAM_SLOTS:]
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32),
@@ -96,44 +107,33 @@ def fit_languages(docs: DataFrame, per_language: int = 5000, change: float = 12.
                          change)
 
 
-class WordScores(dict):
-    """Row of each word in ``table``, which holds its score for each language and its letters.
+def word_scores(text: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's score for each language, and its number of letters.
 
-    The best language of a word has score 0. Words without letters, and those
-    in a script that no language uses, score 0 for all. The memory is emptied by
-    ``trim`` when it is full.
+    Letters in a script that no language uses score 0 for all.
     """
-
-    def __init__(self, model: LanguageModel) -> None:
-        self._model = model
-        self.table = np.zeros((1024, len(model.languages) + 1), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        scores, letters = np.zeros(len(self._model.languages), np.float32), 0
-        for run in LETTER_RUN.findall(word.lower()):
-            letters += sum(map(str.isalpha, run))  # superscripts and fractions are not letters
-            fits = self._model.scripts[script_of(run[0])]
-            if fits.any():
-                # pairs and triples tell the same twice
-                found = self._model.grams[gram_slots(run)].sum(axis=0) / 2
-                scores += np.where(fits, found - found[fits].max(), -self._model.change)
-        row = self[word] = len(self)
-        if row == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[row] = [*scores, letters]
-        return row
-
-    def trim(self) -> None:
-        if len(self) >= MEMORY_WORDS:
-            self.clear()
+    words, scripts, pairs, triples = letter_grams(text)
+    letters = np.bincount(words, minlength=len(text.split()))
+    scores = np.zeros((len(letters), len(model.languages)))
+    unfit = np.where(model.scripts, 0, -model.change) * model.scripts.any(axis=1, keepdims=True)
+    for i in range(0, len(words), BLOCK):
+        part = slice(i, i + BLOCK)
+        # the pair is a part of the triple and tells half of it again
+        found = (model.grams[pairs[part]] + model.grams[triples[part]]) / 2
+        found = np.where(model.scripts[scripts[part]], found, unfit[scripts[part]])
+        starts = np.flatnonzero(np.diff(words[part], prepend=-1))
+        scores[words[part][starts]] += np.add.reduceat(found, starts, axis=0)
+    return scores, letters
 
 
 def language_path(scores: np.ndarray, change: float) -> np.ndarray:
     """The language of each word on the best path, where each change costs ``change``."""
     best = int(scores.sum(axis=0).argmax())
-    # no stretch of words gains half a change by another language: the path has no change
-    ahead = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, best:best + 1]]), axis=0)
-    if (ahead - np.minimum.accumulate(ahead, axis=0)).max() <= change / 2:
+    # What another language gains over the best one, word by word. A stretch in other languages costs two
+    # changes, or one at either end of the text; if none gains that much, the path has no change.
+    ahead = np.concatenate([[0.0], np.cumsum(np.delete(scores, best, axis=1).max(axis=1, initial=-np.inf) - scores[:, best])])
+    if (ahead.max() <= change and ahead[-1] <= min(0.0, ahead.min() + change)
+            and (ahead - np.minimum.accumulate(ahead)).max() <= 2 * change):
         return np.full(len(scores), best)
     total, came = np.zeros(scores.shape[1]), np.zeros(scores.shape, np.int32)
     own = np.arange(scores.shape[1])
@@ -172,18 +172,8 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  for a, b in zip(starts, [*starts[1:], len(path)])]
         return model.languages[shares.argmax()], float(shares.max()) * sure, spans
 
-    memory: list[WordScores] = []
-
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not memory:
-            memory.append(WordScores(model))
-        rows = []
-        for text in batch.column("text").to_pylist():
-            words = (text or "").split()
-            at = np.fromiter(map(memory[0].__getitem__, words), np.int64, len(words))
-            found = memory[0].table[at].astype(np.float64)
-            rows.append(label(found[:, :-1], found[:, -1]))
-            memory[0].trim()
+        rows = [label(*word_scores(text or "", model)) for text in batch.column("text").to_pylist()]
         langs, scores, spans = zip(*rows)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
