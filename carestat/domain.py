@@ -38,6 +38,9 @@ RISK_LEFT_AGAINST_ADVICE = 1.3
 RISK_TRANSFERRED = 0.5
 RISK_DEFAULT_AGE = 45
 
+# Stands for all unidentified patients; about a tenth of all admissions point to it.
+PLACEHOLDER_PATIENT = 1
+
 # Salts of the reproducible hash draws.
 LABEL_SALT = "readmit"
 DUPLICATE_SALT = "dup"
@@ -64,6 +67,7 @@ LABEL = "readmitted_within_30_days"
 LOGISTIC_REGRESSION = "Logistic Regression"
 DECISION_TREE = "Decision Tree"
 RANDOM_FOREST = "Random Forest"
+MODELS = [LOGISTIC_REGRESSION, DECISION_TREE, RANDOM_FOREST]
 
 # Metric names of the model comparison, in column order.
 METRIC_NAMES = ["Accuracy", "Precision", "Recall", "F1-Score", "ROC-AUC"]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from carestat import domain
 from carestat.ml import features as fx
-from carestat.ml import roundtrip, scoring, training
+from carestat.ml import calibration, roundtrip, scoring, selection, training
 from carestat.operators.metrics import classification_report
-from carestat.plans import approx, charts, cleaning, dashboard, defects, jobs, merge, reports, risk
+from carestat.plans import (approx, categories, charts, cleaning, dashboard, defects, history, identity, jobs, merge,
+                            reports, risk)
 from carestat.plans.cleaning import CleanTables
 from carestat.schemas import ADMISSIONS
 from carestat.session import job_dir, shared_dir
@@ -175,6 +176,35 @@ def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.bi_flat_export(clean)
 
 
+# Stays over time, identities and categories
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.patient_history(clean_admissions(spark, data_dir))
+
+
+def observed_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.label_readmissions(clean_admissions(spark, data_dir), job_dir(spark, "observed_readmissions"))
+
+
+def department_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.department_census(clean_admissions(spark, data_dir))
+
+
+def diagnoses_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.diagnoses_by_age_group(_clean(spark, data_dir))
+
+
+def resolve_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.resolve_patient_identities(read_table(spark, data_dir, "patients"),
+                                               read_table(spark, data_dir, "admissions"), job_dir(spark, "identities"))
+
+
+def harmonize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.harmonize_categories(read_table(spark, data_dir, "admissions"),
+                                           read_table(spark, data_dir, "patients"), job_dir(spark, "categories"))
+
+
 # Latent risk and its metrics
 
 
@@ -311,6 +341,19 @@ def batch_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_stored(spark, out)
 
 
+def calibrate_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.calibrate_readmission_model(_run(spark, data_dir), job_dir(spark, "model_bundle"))
+
+
+def tune_readmission_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.tune_readmission_models(_stored_features(spark, data_dir), job_dir(spark, "tuned_model"))
+
+
+def train_history_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.train_history_models(_stored_features(spark, data_dir), patient_history(spark, data_dir),
+                                          current_admissions(spark, data_dir), job_dir(spark, "history_model"))
+
+
 # Feeds, stored tables and whole jobs
 
 
@@ -338,8 +381,8 @@ def eda_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.dashboard_panels(_clean(spark, data_dir), job_dir(spark, "dashboard_panels"),
-                                 extra={"scored_cases": score_cases(spark, data_dir)})
+    return jobs.dashboard_panels(_clean(spark, data_dir), score_cases(spark, data_dir),
+                                 job_dir(spark, "dashboard_panels"))
 
 
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:

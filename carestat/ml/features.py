@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestat.domain import FEATURES, LABEL, TEXT_FEATURES
 from carestat.functions.columns import flag
+from carestat.operators.lookup import broadcast_if_small
 from carestat.operators.sampling import flag_smallest, hash_score_64
 from carestat.plans.cleaning import CleanTables
 
@@ -70,29 +73,46 @@ def stratified_split(features: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
                           .alias("split"))
 
 
-def encode(df: DataFrame, codes: DataFrame) -> DataFrame:
+def stratified_folds(train: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Add ``fold`` 0, 1 or 2; each fold has a third of each class's rows, give or take one.
+
+    Rows are ranked by the same kind of hash as in ``stratified_split``.
+    """
+    cols = train.columns
+    out = train
+    for part in (1, 2):
+        # rows of an earlier part come first among equal rows
+        out = flag_smallest(out, hash_score_64(seed + 1, cols), F.floor(F.col("_class_rows") * part / 3),
+                            tiebreak=cols + [f"_above_{p}" for p in range(1, part)], by=[LABEL], flag=f"_in_{part}")
+        out = out.withColumn(f"_above_{part}", ~F.col(f"_in_{part}"))
+    return out.select(*cols, (F.col("_above_1").cast("int") + F.col("_above_2").cast("int")).alias("fold"))
+
+
+def encode(df: DataFrame, codes: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add a numeric ``f_<feature>`` per feature; text becomes its code, unknown text null.
 
-    The codes are joined from their table, however many values a feature has.
+    ``codes`` is a stored table. It is broadcast when it is small, so that the
+    rows are not shuffled by a handful of values, and joined by shuffling
+    otherwise.
     """
-    out = df
+    out, codes = df, broadcast_if_small(codes)
     for feature in TEXT_FEATURES:
         table = codes.where(F.col("feature") == feature).select(
             F.col("value").alias("_value"), F.col("code").cast("double").alias(f"f_{feature}"))
         out = out.join(table, out[feature] == F.col("_value"), "left").drop("_value")
-    return out.withColumns({f"f_{c}": F.col(c).cast("double") for c in FEATURES if c not in TEXT_FEATURES})
+    return out.withColumns({f"f_{c}": F.col(c).cast("double") for c in features if c not in TEXT_FEATURES})
 
 
-def scaling_stats(train_encoded: DataFrame) -> DataFrame:
+def scaling_stats(train_encoded: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature, in feature order: mean, population std, and scale (std, or 1 when 0)."""
     aggs = []
-    for c in FEATURES:
+    for c in features:
         x = F.col(f"f_{c}")
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
     wide = train_encoded.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(c).alias("feature"),
                               F.col(f"m_{c}").alias("mean"), F.col(f"s_{c}").alias("std"))
-                     for i, c in enumerate(FEATURES)])
+                     for i, c in enumerate(features)])
     return (wide.select(F.explode(rows).alias("r")).select("r.*")
             .withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
             .orderBy("i").drop("i"))

@@ -10,6 +10,7 @@ and saving use, so the saved model applies exactly the training transforms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -56,10 +57,10 @@ class TrainingRun:
     forest: object = None
 
 
-def predict(bundle: PipelineModel, codes: DataFrame, df: DataFrame) -> DataFrame:
-    """Add ``probability`` (of class 1, double) to rows carrying the nine features."""
+def predict(bundle: PipelineModel, codes: DataFrame, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add ``probability`` (of class 1, double) to rows carrying the model's features."""
     keep = df.columns
-    out = bundle.transform(fx.encode(df, codes))
+    out = bundle.transform(fx.encode(df, codes, features))
     return out.select(*keep, vector_to_array("probability").getItem(1).alias("probability")) \
         if "probability" not in keep else out
 
@@ -83,6 +84,52 @@ def _metrics_row(name: str, scores: DataFrame) -> DataFrame:
         F.col("roc_auc").alias("ROC-AUC"))
 
 
+@dataclass
+class TrainRows:
+    """Rows ready for fitting: encoded, weighted by class and persisted, with their scaling."""
+
+    rows: DataFrame
+    features: list[str]
+    weights: DataFrame
+    scaling: DataFrame
+    scaler: SQLTransformer
+    count: int
+
+
+def prepare_rows(train: DataFrame, codes: DataFrame, features: Sequence[str] = FEATURES) -> TrainRows:
+    """Encode the training rows; class weights and scaling come from these rows alone."""
+    spark = train.sparkSession
+    weights = fx.balanced_weights(train)
+    encoded = fx.encode(train, codes, features)
+    scaling = fx.scaling_stats(encoded, features)
+    scaler = SQLTransformer(statement=fx.scale_sql([(r.feature, r.mean, r.scale) for r in scaling.collect()]))  # a row per feature
+    # spread the training rows over every core: the fits make many passes over them
+    parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    rows = (encoded.join(F.broadcast(weights.select(LABEL, "weight")), on=LABEL, how="inner")
+            .repartition(parts)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    return TrainRows(rows, list(features), weights, scaling, scaler, rows.count())
+
+
+def fit_model(name: str, data: TrainRows, penalty: float = 1.0, max_depth: int | None = None) -> PipelineModel:
+    """Fit one model; ``penalty`` is the factor on half the squared norm of the logistic regression."""
+    common = {"featuresCol": "features", "labelCol": LABEL, "weightCol": "weight"}
+    if name == domain.LOGISTIC_REGRESSION:
+        assembler = VectorAssembler(inputCols=[f"z_{c}" for c in data.features], outputCol="features")
+        # the solver averages the loss over the rows
+        solver = LogisticRegression(**common, maxIter=LOGISTIC_MAX_ITER, regParam=penalty / max(data.count, 1),
+                                    elasticNetParam=0.0, standardization=False, fitIntercept=True)
+        return PipelineModel(stages=[data.scaler, assembler, solver.fit(assembler.transform(data.scaler.transform(data.rows)))])
+    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in data.features], outputCol="features")
+    if name == domain.DECISION_TREE:
+        solver = DecisionTreeClassifier(**common, maxDepth=max_depth or TREE_DEPTH, impurity="gini", seed=TREE_SEED)
+    else:
+        solver = RandomForestClassifier(**common, numTrees=FOREST_TREES, maxDepth=max_depth or FOREST_DEPTH, impurity="gini",
+                                        featureSubsetStrategy="sqrt", bootstrap=True,
+                                        maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True, seed=TREE_SEED)
+    return PipelineModel(stages=[assembler, solver.fit(assembler.transform(data.rows))])
+
+
 def train_readmission_models(t: CleanTables) -> TrainingRun:
     """Build the training table, split it, fit the three models and compare them."""
     spark: SparkSession = t.admissions.sparkSession
@@ -92,47 +139,13 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     # codes are fitted on every row of the training table, before the split is used
     codes = fx.category_codes(split.drop("split")).checkpoint(eager=True)
 
-    train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    weights = fx.balanced_weights(train)
-    encoded_train = fx.encode(train, codes)
-    scaling = fx.scaling_stats(encoded_train)
-    stats_rows = [(r.feature, r.mean, r.scale) for r in scaling.collect()]  # nine rows
-    scaler = SQLTransformer(statement=fx.scale_sql(stats_rows))
-    # spread the training rows over every core: the fits make many passes over them
-    parts = max(spark.sparkContext.defaultParallelism, split.rdd.getNumPartitions())
-    weighted = (encoded_train.join(F.broadcast(weights.select(LABEL, "weight")), on=LABEL, how="inner")
-                .repartition(parts)
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    n_train = weighted.count()
-
-    tree_assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
-    z_assembler = VectorAssembler(inputCols=[f"z_{c}" for c in FEATURES], outputCol="features")
-
-    lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                            maxIter=LOGISTIC_MAX_ITER, regParam=1.0 / max(n_train, 1),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True)
-    dt = DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                maxDepth=TREE_DEPTH, impurity="gini", seed=TREE_SEED)
-    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
-                                numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, impurity="gini",
-                                featureSubsetStrategy="sqrt", bootstrap=True,
-                                maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True, seed=TREE_SEED)
-    tree_input = tree_assembler.transform(weighted)
+    data = prepare_rows(split.where(F.col("split") == "train").drop("split"), codes)
     # The three fits are independent Spark jobs; submitting them together lets
     # their stages share the executors instead of waiting for one another.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        lr_fit = pool.submit(lr.fit, z_assembler.transform(scaler.transform(weighted)))
-        dt_fit = pool.submit(dt.fit, tree_input)
-        rf_fit = pool.submit(rf.fit, tree_input)
-        lr_model, dt_model, rf_model = lr_fit.result(), dt_fit.result(), rf_fit.result()
-    weighted.unpersist()
-
-    bundles = {
-        domain.LOGISTIC_REGRESSION: PipelineModel(stages=[scaler, z_assembler, lr_model]),
-        domain.DECISION_TREE: PipelineModel(stages=[tree_assembler, dt_model]),
-        domain.RANDOM_FOREST: PipelineModel(stages=[tree_assembler, rf_model]),
-    }
+        bundles = dict(zip(domain.MODELS, pool.map(lambda name: fit_model(name, data), domain.MODELS)))
+    data.rows.unpersist()
     scores = {name: _scores(b, codes, test).persist(StorageLevel.MEMORY_AND_DISK) for name, b in bundles.items()}
     with ThreadPoolExecutor(max_workers=len(scores)) as pool:
         metric_rows = list(pool.map(lambda item: _metrics_row(*item).first(), scores.items()))
@@ -140,9 +153,9 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     ranked = sorted(metric_rows, key=lambda r: (r["ROC-AUC"] is None, -(r["ROC-AUC"] or 0.0), r["Model"]))
     comparison = spark.createDataFrame(ranked, schema)  # three rows
     winner = ranked[0]["Model"]
-    return TrainingRun(features=features, codes=codes, split=split, scaling=scaling, weights=weights,
+    return TrainingRun(features=features, codes=codes, split=split, scaling=data.scaling, weights=data.weights,
                        bundles=bundles, scores=scores, comparison=comparison, winner=winner,
-                       forest=rf_model)
+                       forest=bundles[domain.RANDOM_FOREST].stages[-1])
 
 
 _RUNS: dict[tuple, TrainingRun] = {}

@@ -178,18 +178,19 @@ def age_group_counts(view: DataFrame) -> DataFrame:
             .groupBy("age_group").agg(F.count(F.lit(1)).cast("bigint").alias("count")))
 
 
-def frequent_readmitters(visits: DataFrame, clean_patients: DataFrame, k: int = TOP_READMITTERS) -> DataFrame:
+def frequent_readmitters(visits: DataFrame, clean_patients: DataFrame, k: int = TOP_READMITTERS,
+                         with_patients: bool = False) -> DataFrame:
     """The k patients with most readmissions among those admitted more than once.
 
     ``visits`` is the view without patient rows. It is reduced to one row per
     patient before it meets them; an admission counts once for each row of its
-    patient. Only the k patients found are joined back to names and ages.
+    patient. A view ``with_patients`` already has it once for each. Only the k
+    patients found are joined back to names and ages.
     """
     copies = clean_patients.groupBy("patient_id").agg(F.count(F.lit(1)).alias("_copies"))
-    per_patient = (visits.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("_visits"), F.sum(LABEL).alias("_readmitted"),
-        F.avg("billing_amount").alias("_avg_bill"))
-        .join(copies, "patient_id")
+    totals = visits.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("_visits"), F.sum(LABEL).alias("_readmitted"), F.avg("billing_amount").alias("_avg_bill"))
+    per_patient = ((totals.withColumn("_copies", F.lit(1)) if with_patients else totals.join(copies, "patient_id"))
         .select("patient_id", "_avg_bill", (F.col("_visits") * F.col("_copies")).alias("total_admissions"),
                 (F.col("_readmitted") * F.col("_copies")).alias("readmissions"))
         .where(F.col("total_admissions") > 1))

@@ -96,16 +96,17 @@ def eda_chart_datasets(t: CleanTables, out_root: str) -> DataFrame:
         view.unpersist()
 
 
-def dashboard_panels(t: CleanTables, out_root: str, department: str = dashboard.ALL,
-                     start=None, end=None, extra: dict[str, DataFrame] | None = None) -> DataFrame:
+def dashboard_panels(t: CleanTables, scored_cases: DataFrame, out_root: str, department: str = dashboard.ALL,
+                     start=None, end=None) -> DataFrame:
     """Compute every dashboard panel for one choice of filters and store them.
 
     The filtered view is computed once and persisted for all panels (memory,
-    spilling to disk). ``extra`` adds more results to store, such as scored
-    cases, without listing them among the panels.
+    spilling to disk). The filter options and the scored cases do not depend on
+    the filters.
     """
     view = dashboard.dashboard_view(t, department, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-    unfiltered = dashboard.dashboard_view(t)
+    no_filter = department == dashboard.ALL and (start is None or end is None)
+    unfiltered = view if no_filter else dashboard.dashboard_view(t)
     panels = {
         "kpis": dashboard.kpis(view),
         "monthly_admissions": dashboard.monthly_admissions(view),
@@ -117,17 +118,14 @@ def dashboard_panels(t: CleanTables, out_root: str, department: str = dashboard.
         "diagnosis_counts": dashboard.diagnosis_counts(view),
         "admission_age_histogram": dashboard.admission_age_histogram(view),
         "age_group_counts": dashboard.age_group_counts(view),
-        "frequent_readmitters": dashboard.frequent_readmitters(
-            dashboard.dashboard_view(t, department, start, end, with_patients=False), t.patients),
+        "frequent_readmitters": dashboard.frequent_readmitters(view, t.patients, with_patients=True),
         "filter_options": dashboard.filter_options(unfiltered),
+        "score_cases": scored_cases,
     }
     try:
-        summary = _store_all(panels, out_root, "panel")
-        for name, df in (extra or {}).items():
-            store.replace_table(df, f"{out_root.rstrip('/')}/{name}")
+        return _store_all(panels, out_root, "panel")
     finally:
         view.unpersist()
-    return summary
 
 
 def quarantine_admissions(raw: RawTables, out_root: str) -> DataFrame:
@@ -206,7 +204,7 @@ LOAD_CLEAN_TABLES_SQL = _load_sql()
 
 ANALYSIS_REPORT_SQL = _count_rows_sql("query", reports.BUSINESS_QUERIES_SQL)
 
-DASHBOARD_PANELS_SQL = _count_rows_sql("panel", _dashboard_sql())
+DASHBOARD_PANELS_SQL = _count_rows_sql("panel", {**_dashboard_sql(), "score_cases": "SELECT * FROM scoring_cases"})
 
 EDA_CHART_DATASETS_SQL = _count_rows_sql("dataset", {
     "revenue_by_department": _chart_view_sql(dashboard.REVENUE_BY_DEPARTMENT_SQL),

@@ -8,7 +8,7 @@ patient or doctor however many admissions a single key holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestat.functions.columns import round_half_up, safe_ratio, year_month
@@ -324,3 +324,32 @@ JOIN departments dep ON a.department_id = dep.department_id
 LEFT JOIN doctors doc ON a.doctor_id = doc.doctor_id
 GROUP BY dep.department_name
 """)
+
+
+def diagnoses_by_age_group(t: CleanTables) -> DataFrame:
+    """How common each diagnosis is within each age group, and over all.
+
+    Admissions are counted per patient and diagnosis before they meet the
+    patient rows; an admission counts once for each row of its patient. Null is
+    a group of its own in both columns. ``rank`` runs from 1 without gaps.
+    """
+    per_patient = t.admissions.groupBy("patient_id", "diagnosis").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_patient.join(t.patients.select("patient_id", "age_group"), "patient_id")
+    counts = joined.groupBy("age_group", "diagnosis").agg(F.sum("_n").alias("admissions"))
+    # one row per age group and diagnosis from here on
+    group, diagnosis, everything = Window.partitionBy("age_group"), Window.partitionBy("diagnosis"), Window.partitionBy()
+    total = lambda window: F.sum("admissions").over(window)
+    return counts.select(
+        "age_group", "diagnosis", "admissions", (F.col("admissions") / total(group)).alias("share"),
+        (total(diagnosis) / total(everything)).alias("overall_share"),
+        F.row_number().over(group.orderBy(F.col("admissions").desc(), F.col("diagnosis").asc_nulls_first())).alias("rank"))
+
+
+DIAGNOSES_BY_AGE_GROUP_SQL = with_clean_tables("""
+SELECT p.age_group, a.diagnosis, count(*) AS admissions,
+       count(*) / sum(count(*)) OVER (PARTITION BY p.age_group) AS share,
+       sum(count(*)) OVER (PARTITION BY a.diagnosis) / sum(count(*)) OVER () AS overall_share,
+       CAST(row_number() OVER (PARTITION BY p.age_group ORDER BY count(*) DESC, a.diagnosis NULLS FIRST) AS INTEGER) AS rank
+FROM clean_admissions a JOIN clean_patients p ON a.patient_id = p.patient_id
+GROUP BY p.age_group, a.diagnosis
+""")

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carestat.plans import charts, jobs, reports
+from carestat.plans import charts, dashboard, jobs, reports
 from carestat.plans.cleaning import CleanTables
 from carestat.sources import store
-from carestat.sources.tables import read_raw_tables
+from carestat.sources.tables import read_raw_tables, read_table
 from tests.conftest import assert_same_rows
 
 
@@ -77,14 +77,27 @@ def test_eda_chart_datasets(clean, tmp_path, sf001):
     assert_same_rows(summary, jobs.EDA_CHART_DATASETS_SQL, sf001)
 
 
-def test_dashboard_panels(spark, clean, tmp_path, sf001):
-    summary = jobs.dashboard_panels(clean, str(tmp_path / "panels"))
+@pytest.fixture(scope="module")
+def scored(spark, sf001):
+    """Stands for scored cases: one made-up result per case."""
+    return read_table(spark, sf001, "scoring_cases").select("case_id", F.lit("invalid").alias("status"))
+
+
+def test_dashboard_panels(spark, clean, scored, tmp_path, sf001):
+    out = str(tmp_path / "panels")
+    summary = jobs.dashboard_panels(clean, scored, out)
     assert_same_rows(summary, jobs.DASHBOARD_PANELS_SQL, sf001)
+    assert {r.panel for r in summary.collect()} == {
+        "kpis", "monthly_admissions", "revenue_by_department", "insurance_split", "department_summary",
+        "readmission_by_department", "stay_distribution", "diagnosis_counts", "admission_age_histogram",
+        "age_group_counts", "frequent_readmitters", "filter_options", "score_cases"}
+    assert_same_rows(store.read_stored(spark, f"{out}/frequent_readmitters"), dashboard.FREQUENT_READMITTERS_SQL, sf001)
 
 
-def test_dashboard_panels_empty_selection(clean, tmp_path):
+def test_dashboard_panels_empty_selection(clean, scored, tmp_path):
     summary = {r.panel: r.row_count for r in
-               jobs.dashboard_panels(clean, str(tmp_path / "empty"), department="Nowhere").collect()}
+               jobs.dashboard_panels(clean, scored, str(tmp_path / "empty"), department="Nowhere").collect()}
+    assert len(summary) == 13 and summary["score_cases"] > 0
     assert summary["kpis"] == 1 and summary["monthly_admissions"] == 0
     assert summary["filter_options"] == 1 and summary["frequent_readmitters"] == 0
 
