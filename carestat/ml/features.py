@@ -23,9 +23,7 @@ def build_features(t: CleanTables) -> DataFrame:
     Rows with a null age, stay, bill or department are left out; null text
     in the three text features becomes 'None'.
     """
-    patients = t.patients.select("patient_id", "age", "gender")
-    joined = t.admissions.join(patients, on="patient_id", how="inner")
-    out = joined.select(
+    out = t.with_patients(["age", "gender"]).select(
         "admission_id",
         F.col("age").cast("double").alias("age"),
         F.col("length_of_stay").cast("int").alias("length_of_stay"),

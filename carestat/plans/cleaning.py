@@ -271,6 +271,10 @@ class CleanTables:
                    patients=clean_patients(raw.patients),
                    admissions=clean_admissions(raw.admissions))
 
+    def with_patients(self, columns: list[str]) -> DataFrame:
+        """Admissions with these columns of their patient rows; those without a patient row are left out."""
+        return self.admissions.join(self.patients.select("patient_id", *columns), on="patient_id", how="inner")
+
 
 def department_bill_median(admissions: DataFrame) -> DataFrame:
     """Exact median bill per department over current admissions: the value that fills missing bills."""

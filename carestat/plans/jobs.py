@@ -8,9 +8,13 @@ part way leaves the previous versions readable and is simply run again.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carestat.domain import PLACEHOLDER_PATIENT
 from carestat.plans import charts, dashboard, reports
 from carestat.plans.cleaning import (
     CleanTables,
@@ -24,8 +28,7 @@ from carestat.sources import store
 from carestat.sources.tables import RawTables
 
 CLEAN_TABLE_NAMES = ["departments", "doctors", "patients", "admissions"]
-_CLEAN_SCHEMAS = {"departments": DEPARTMENTS, "doctors": DOCTORS, "patients": CLEAN_PATIENTS,
-                  "admissions": CLEAN_ADMISSIONS}
+UNIDENTIFIED = "unidentified_admissions"
 
 
 def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
@@ -50,21 +53,40 @@ def load_clean_tables(raw: RawTables, out_root: str) -> DataFrame:
 def store_clean_tables(t: CleanTables, out_root: str, **beside: DataFrame) -> None:
     """Replace the four clean tables, and any given ``beside`` them, all at once.
 
-    Admissions are laid out by ranges of patient_id, so that a reader of some
-    patients skips most files; a patient with very many admissions spreads
-    over several files.
+    Patients and admissions lie in buckets of patient_id, so that joining them
+    needs no shuffle. The placeholder patient's admissions, a tenth of all, are
+    kept apart and spread over many files.
     """
-    order = ["patient_id", "admission_id"]
-    tables = {name: getattr(t, name) for name in CLEAN_TABLE_NAMES}
-    tables["admissions"] = t.admissions.repartitionByRange(*order).sortWithinPartitions(*order)
-    store.replace_together({**tables, **beside}, out_root)
+    unidentified = F.col("patient_id").eqNullSafe(PLACEHOLDER_PATIENT)
+    store.replace_together({
+        "departments": t.departments, "doctors": t.doctors, "patients": t.patients,
+        "admissions": t.admissions.where(~unidentified), UNIDENTIFIED: t.admissions.where(unidentified),
+        **beside}, out_root, keys={"patients": "patient_id", "admissions": "patient_id"})
+
+
+@dataclass(frozen=True)
+class StoredTables(CleanTables):
+    """Clean tables read from storage, where most admissions lie in buckets of patient_id."""
+
+    identified: DataFrame
+    unidentified: DataFrame
+
+    def with_patients(self, columns: list[str]) -> DataFrame:
+        patients = self.patients.select("patient_id", *columns)
+        placeholder = F.broadcast(patients.where(F.col("patient_id") == PLACEHOLDER_PATIENT))  # one patient's rows
+        return self.identified.join(patients, "patient_id").unionByName(self.unidentified.join(placeholder, "patient_id"))
 
 
-def read_clean_tables(spark: SparkSession, out_root: str) -> CleanTables:
+def read_clean_tables(spark: SparkSession, out_root: str) -> StoredTables:
     """The newest complete set of clean tables."""
     folder = store.current_folder(spark, out_root)
-    return CleanTables(**{name: spark.read.schema(_CLEAN_SCHEMAS[name]).parquet(f"{folder}/{name}")
-                          for name in CLEAN_TABLE_NAMES})
+    plain = lambda name, schema: spark.read.schema(schema).parquet(f"{folder}/{name}")
+    identified = store.read_bucketed(spark, f"{folder}/admissions", CLEAN_ADMISSIONS)
+    unidentified = plain(UNIDENTIFIED, CLEAN_ADMISSIONS)
+    return StoredTables(
+        departments=plain("departments", DEPARTMENTS), doctors=plain("doctors", DOCTORS),
+        patients=store.read_bucketed(spark, f"{folder}/patients", CLEAN_PATIENTS),
+        admissions=identified.unionByName(unidentified), identified=identified, unidentified=unidentified)
 
 
 def _store_all(results: dict[str, DataFrame], out_root: str, label: str) -> DataFrame:

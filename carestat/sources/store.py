@@ -17,9 +17,11 @@ take the newest complete version, so:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS = "_SUCCESS"
@@ -104,21 +106,53 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     return write_version(df, root, 0 if current is None else current + 1, partition_by)
 
 
-def replace_together(tables: dict[str, DataFrame], root: str) -> str:
+def replace_together(tables: dict[str, DataFrame], root: str, keys: dict[str, str] | None = None) -> str:
     """Make the tables the current content at ``root``, all at once.
 
     They share one version folder, which counts only after the last of them
-    is written; until then readers see the complete earlier set.
+    is written; until then readers see the complete earlier set. ``keys`` names
+    tables to write in buckets of a column (see ``write_bucketed``).
     """
+    keys = keys or {}
     spark = next(iter(tables.values())).sparkSession
     current = latest_version(spark, root)
     folder = new_version_path(root, 0 if current is None else current + 1)
     for name, df in tables.items():
-        _writer(df, None).parquet(f"{folder}/{name}")
+        if name in keys:
+            write_bucketed(df, f"{folder}/{name}", keys[name])
+        else:
+            _writer(df, None).parquet(f"{folder}/{name}")
     mark_complete(spark, folder)
     return folder
 
 
+def _bucket_table(path: str) -> str:
+    return f"carestat_{hashlib.md5(path.encode()).hexdigest()}"
+
+
+def write_bucketed(df: DataFrame, path: str, key: str) -> None:
+    """Write the rows in as many buckets of ``key`` as the session has shuffle partitions.
+
+    Tables written so under one setting join on the key without a shuffle. The
+    rows of one key share a bucket, so very frequent keys belong in a table of
+    their own. The files stay readable as plain Parquet.
+    """
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(count, key).write.mode("errorifexists").format("parquet").bucketBy(count, key).sortBy(key)
+     .option("path", path).saveAsTable(_bucket_table(path)))
+    df.sparkSession.range(1).select(F.lit(key).alias("key"), F.lit(count).alias("buckets")).write.json(f"{path}_layout")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written by ``write_bucketed``, in this or another session."""
+    layout = spark.read.schema("key string, buckets int").json(f"{path}_layout").first()
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_bucket_table(path)} ({columns}) USING parquet "
+              f"CLUSTERED BY (`{layout.key}`) SORTED BY (`{layout.key}`) INTO {layout.buckets} BUCKETS LOCATION '{location}'")
+    return spark.table(_bucket_table(path))
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Write the completion marker of a version folder assembled by several writers."""
     fs, _ = _fs(spark, folder)

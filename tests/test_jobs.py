@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from carestat.ml.features import BUILD_FEATURES_SQL, build_features
 from carestat.plans import charts, dashboard, jobs, reports
 from carestat.plans.cleaning import CleanTables
 from carestat.sources import store
@@ -34,12 +35,35 @@ def test_load_clean_tables_and_rerun(spark, raw, tmp_path, sf001):
     assert store.committed_versions(spark, out) == [0, 1]
 
 
-def test_admissions_are_laid_out_by_patient(spark, clean, tmp_path):
+def test_stored_admissions_meet_patients_without_a_shuffle(spark, clean, tmp_path, sf001):
     out = str(tmp_path / "clean")
     jobs.store_clean_tables(clean, out)
-    files = jobs.read_clean_tables(spark, out).admissions.groupBy(F.input_file_name()).agg(
-        F.min("patient_id").alias("low"), F.max("patient_id").alias("high")).orderBy("low", "high").collect()
-    assert all(a.high <= b.low for a, b in zip(files, files[1:]))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = build_features(jobs.read_clean_tables(spark, out))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert_same_rows(joined, BUILD_FEATURES_SQL, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_placeholder_does_not_fill_a_bucket(spark, clean, tmp_path):
+    out = str(tmp_path / "clean")
+    jobs.store_clean_tables(clean, out)
+    stored = jobs.read_clean_tables(spark, out)
+    sizes = [r["count"] for r in stored.identified.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert stored.unidentified.count() == clean.admissions.where("patient_id = 1").count()
+
+
+def test_bucketed_table_is_found_by_another_session(spark, clean, tmp_path):
+    out = str(tmp_path / "clean")
+    jobs.store_clean_tables(clean, out)
+    path = f"{store.current_folder(spark, out)}/patients"
+    spark.sql(f"DROP TABLE {store._bucket_table(path)}")  # as in a session that did not write it
+    assert jobs.read_clean_tables(spark, out).patients.exceptAll(clean.patients).isEmpty()
 
 
 def test_stopped_reload_keeps_the_earlier_tables(spark, raw, clean, tmp_path):
