@@ -33,7 +33,7 @@ class WordIds(dict):
     are those of its words. The memory is emptied when it holds ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000) -> None:
+    def __init__(self, path: str, limit: int = 500_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._limit = limit

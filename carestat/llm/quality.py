@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestat.llm.text import column_bytes, map_batches, stored
+from carestat.llm.text import column_bytes, drawn_rows, map_batches, stored
 
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\r\x0b\x0c"
@@ -143,8 +143,8 @@ def fit_quality(counts: DataFrame, labels: DataFrame, max_lost: float = 0.001, s
     fixed limits. Labels with null quality are ignored; without any good
     label nothing is rejected by the forest.
     """
-    order = F.xxhash64(F.lit("forest"), "doc_id", *COUNTS)
-    sample = np.array(counts.select(*COUNTS).orderBy(order, *COUNTS).limit(sample_rows).collect(), np.int64)
+    drawn = drawn_rows(counts.select("doc_id", *COUNTS), sample_rows, F.lit("forest"), "doc_id", *COUNTS)
+    sample = np.array([r[1:] for r in drawn], np.int64)
     forest = grow_forest(rule_statistics(sample.reshape(-1, len(COUNTS))))
     good = counts.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from carestat.operators.components import component_labels
-from carestat.llm.text import column_bytes, map_batches, stored
+from carestat.llm.text import column_bytes, free_name, map_batches, stored
 
 SEED = 42
 HALF = 32
@@ -99,9 +99,10 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     Rows without a doc_id cannot be told apart and stay.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null")
-    extra = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "simhash-extra")
-    again = stored(groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"), "simhash-repeated")
-    same = F.col("doc_id") == F.col("_id")
+    name = free_name(docs, "_id")
+    extra = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(name)).distinct(), "simhash-extra")
+    again = stored(groups.groupBy(F.col("doc_id").alias(name)).count().where("count > 1").select(name), "simhash-repeated")
+    same = F.col("doc_id") == F.col(name)
     kept = docs.join(extra, same, "left_anti")
     if again.isEmpty():
         return kept

@@ -29,7 +29,7 @@ BASE = 0x9E3779B97F4A7C15  # an odd multiplier; hashes are taken modulo 2**64
 PACKED = "part int, chunk long, kind string, doc_ids binary, sizes binary, places binary, hashes binary"
 NAMES = [c.split()[0] for c in PACKED.split(", ")]
 PART_BYTES = 8 << 20
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
 
 
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:
@@ -82,13 +82,13 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], NAMES)
 
 
-def _pack(chunk: int, texts: list[tuple[int, int, list[bytes]]], window: int, parts: int) -> pa.RecordBatch:
-    """The windows of a chunk of documents (doc_id, content, words), one row per part of the hash range.
+def _pack(chunk: int, texts: list[tuple[int, int, np.ndarray]], parts: int) -> pa.RecordBatch:
+    """The windows of a chunk of documents (doc_id, content, hashes), one row per part of the hash range.
 
     A window's place is its number within the chunk, in order of doc_id.
     """
     texts.sort(key=lambda t: t[:2])
-    found = [window_hashes(words, window) for _, _, words in texts]
+    found = [hashes for _, _, hashes in texts]
     sizes = np.array([len(h) for h in found], np.int32)
     hashes = np.concatenate(found)
     doc_ids, contents = np.array([t[0] for t in texts], np.int64), np.array([t[1] for t in texts], np.int64)
@@ -147,15 +147,15 @@ def repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         for batch in batches:
             for doc_id, content, text in zip(batch.column("doc_id").to_pylist(), batch.column("content").to_pylist(),
                                              column_bytes(batch, "text")):
-                words = text.split()
-                if len(words) >= window:
-                    texts.append((doc_id, content, words))
-                    number += len(words)
+                hashes = window_hashes(text.split(), window)
+                if len(hashes):
+                    texts.append((doc_id, content, hashes))
+                    number += len(hashes)
                 if number >= CHUNK_WORDS:
-                    yield _pack(chunk, texts, window, parts)
+                    yield _pack(chunk, texts, parts)
                     chunk, texts, number = chunk + 1, [], 0
         if texts:
-            yield _pack(chunk, texts, window, parts)
+            yield _pack(chunk, texts, parts)
 
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text")
     return rows.mapInArrow(pack, PACKED).groupBy("part").applyInArrow(_mark, PACKED).groupBy("chunk").applyInArrow(

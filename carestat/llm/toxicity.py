@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestat.llm.text import column_bytes, map_batches, stored
+from carestat.llm.text import column_bytes, drawn_rows, map_batches, stored
 
 # A-Z to lower case, other ASCII characters but digits to spaces
 FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32
@@ -230,8 +230,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2000, k: i
     spark = docs.sparkSession
     known = stored(labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("toxic").cast("int").alias("toxic")), "toxicity-labels")
-    drawn = [r for c in (0, 1) for r in
-             known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()]
+    drawn = [r for c in (0, 1) for r in drawn_rows(known.where(F.col("toxic") == c), per_class, "doc_id")]
     chosen = F.broadcast(spark.createDataFrame(drawn, known.schema))
     examples = stored(_example_terms(docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")),
                       "toxicity-examples")
