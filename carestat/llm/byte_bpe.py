@@ -223,7 +223,7 @@ def decode_ids(encoded: DataFrame, ranks: str | None = None, chunk: int = 4096)
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts, column = [], batch.column("ids")
         for row in column:
-            ids = row.values.to_pylist() if row.is_valid else []
+            ids = row.values.to_numpy().tolist() if row.is_valid else []
             stream = TextStream(_vocabulary(path))
             texts.append("".join([stream.feed(ids[i:i + chunk]) for i in range(0, len(ids), chunk)])
                          + stream.finish())
