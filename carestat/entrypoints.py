@@ -8,15 +8,18 @@ in the cluster's shared checkpoint folder (see ``carestat.session``).
 
 from __future__ import annotations
 
+import logging
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestat import domain
 from carestat.ml import features as fx
-from carestat.ml import calibration, roundtrip, scoring, selection, training
+from carestat.ml import calibration, explanation, roundtrip, scoring, selection, training
 from carestat.operators.metrics import classification_report
-from carestat.plans import (approx, categories, charts, cleaning, dashboard, defects, history, identity, jobs, merge,
-                            reports, risk)
+from carestat.plans import (approx, categories, charts, cleaning, dashboard, defects, forecast, history, identity, jobs,
+                            merge, reports, risk, sharing, versions)
 from carestat.plans.cleaning import CleanTables
 from carestat.schemas import ADMISSIONS
 from carestat.session import job_dir, shared_dir
@@ -24,6 +27,8 @@ from carestat.sources import store
 from carestat.sources.csv import csv_roundtrip
 from carestat.sources.tables import read_raw_tables, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _clean(spark: SparkSession, data_dir: str) -> CleanTables:
     return CleanTables.from_raw(read_raw_tables(spark, data_dir))
@@ -176,6 +181,15 @@ def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.bi_flat_export(clean)
 
 
+def deidentified_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export under a new secret that is not kept, so the keys of two exports cannot be matched."""
+    shared_dir(spark)  # make sure checkpoints have a home
+    shared, left_out = sharing.export_deidentified(charts.bi_flat_export(_clean(spark, data_dir)),
+                                                   job_dir(spark, "deidentified_export"), secrets.token_hex(32))
+    log.info("rows left out of the export: %d", left_out)
+    return shared
+
+
 # Stays over time, identities and categories
 
 
@@ -187,6 +201,24 @@ def observed_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_readmissions(clean_admissions(spark, data_dir), job_dir(spark, "observed_readmissions"))
 
 
+def readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.readmission_curve(clean_admissions(spark, data_dir))
+
+
+def admission_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = versions.store_admission_history(read_table(spark, data_dir, "admissions"), job_dir(spark, "admission_history"))
+    return stored.select(*versions.HISTORY_COLUMNS)
+
+
+def revenue_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.revenue_development(read_table(spark, data_dir, "admissions"))
+
+
+def forecast_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)  # make sure checkpoints have a home
+    return forecast.store_forecast(clean_admissions(spark, data_dir), job_dir(spark, "forecast"))
+
+
 def department_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.department_census(clean_admissions(spark, data_dir))
 
@@ -216,6 +248,10 @@ def bernoulli_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.bernoulli_label(risk_score(spark, data_dir))
 
 
+def doctor_readmission_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.doctor_readmission_ratio(read_table(spark, data_dir, "admissions"), read_table(spark, data_dir, "patients"))
+
+
 def _scored_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     admissions = read_table(spark, data_dir, "admissions")
     return risk.scored_risk(admissions, read_table(spark, data_dir, "patients"),
@@ -334,6 +370,12 @@ def score_cases(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "departments"))
 
 
+def explain_case_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    bundle = scoring.load_bundle(spark, _saved_bundle(spark, data_dir))
+    return explanation.explain_case_scores(bundle, read_table(spark, data_dir, "scoring_cases"),
+                                           read_table(spark, data_dir, "departments"), _run(spark, data_dir).features)
+
+
 def batch_score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = scoring.load_bundle(spark, _saved_bundle(spark, data_dir))
     out = job_dir(spark, "batch_scores")

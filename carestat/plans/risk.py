@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestat import domain
-from carestat.functions.columns import in_set, sigmoid, uniform_hash
+from carestat.functions.columns import in_set, safe_ratio, sigmoid, uniform_hash
 from carestat.operators.metrics import (
     binary_metrics_from_confusion,
     classification_report,
@@ -29,14 +29,13 @@ def _term(cond, weight: float):
     return F.when(cond, F.lit(_milli(weight))).otherwise(F.lit(0)).cast("bigint")
 
 
-def risk_score(admissions: DataFrame, raw_patients: DataFrame) -> DataFrame:
-    """One row per current admission: admission_id, risk_probability.
+def with_risk(current: DataFrame, raw_patients: DataFrame) -> DataFrame:
+    """Add ``risk_probability`` to current admissions.
 
     Age is the greatest raw age among the patient's rows (45 when there is
     none, or it is null or negative). The per-patient ages are a partial
     aggregation, so the join sees one row per patient.
     """
-    current = current_admissions(admissions)
     ages = raw_patients.groupBy("patient_id").agg(F.max("age").alias("_age"))
     joined = current.join(ages, on="patient_id", how="left")
     age = F.when(F.col("_age").isNull() | (F.col("_age") < 0), F.lit(domain.RISK_DEFAULT_AGE)) \
@@ -51,7 +50,28 @@ def risk_score(admissions: DataFrame, raw_patients: DataFrame) -> DataFrame:
                + _term(F.col("discharge_status") == "Left Against Advice", domain.RISK_LEFT_AGAINST_ADVICE)
                + _term(F.col("discharge_status") == "Transferred", domain.RISK_TRANSFERRED))
     z = z_milli.cast("double") / F.lit(1000.0)
-    return joined.select("admission_id", sigmoid(z).alias("risk_probability"))
+    return joined.select(*current.columns, sigmoid(z).alias("risk_probability"))
+
+
+def risk_score(admissions: DataFrame, raw_patients: DataFrame) -> DataFrame:
+    """One row per current admission: admission_id, risk_probability."""
+    return with_risk(current_admissions(admissions), raw_patients).select("admission_id", "risk_probability")
+
+
+def doctor_readmission_ratio(admissions: DataFrame, raw_patients: DataFrame) -> DataFrame:
+    """Readmissions of each doctor's patients against the number their risk explains.
+
+    A ``ratio`` above 1 means more than expected; ``z_score`` tells how far that
+    is from chance. Admissions without a known label or risk do not count.
+    """
+    label, p = F.col("readmitted_within_30_days"), F.col("risk_probability")
+    known = with_risk(current_admissions(admissions).where(label.isin(0, 1)), raw_patients).where(p.isNotNull())
+    sums = known.groupBy("doctor_id").agg(
+        F.count("*").alias("admissions"), F.sum(label.cast("bigint")).alias("observed"), F.sum(p).alias("expected"),
+        F.sum(p * (1 - p)).alias("_variance"))
+    return sums.select(
+        "doctor_id", "admissions", "observed", "expected", safe_ratio("observed", "expected").alias("ratio"),
+        safe_ratio(F.col("observed") - F.col("expected"), F.sqrt("_variance")).alias("z_score"))
 
 
 def bernoulli_label(risk: DataFrame, salt: str = domain.LABEL_SALT) -> DataFrame:
@@ -188,3 +208,14 @@ UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(
 UNION ALL SELECT 'weighted avg', coalesce((p0 * n0 + p1 * n1) / nullif(total, 0), 0.0),
        coalesce((r0 * n0 + r1 * n1) / nullif(total, 0), 0.0),
        coalesce((f0 * n0 + f1 * n1) / nullif(total, 0), 0.0), CAST(total AS BIGINT) FROM f"""
+
+DOCTOR_READMISSION_RATIO_SQL = f"""WITH {_RISK_CTES}
+SELECT a.doctor_id, count(*) AS admissions, CAST(sum(a.readmitted_within_30_days) AS BIGINT) AS observed,
+       sum(r.risk_probability) AS expected,
+       sum(a.readmitted_within_30_days) / nullif(sum(r.risk_probability), 0) AS ratio,
+       (sum(a.readmitted_within_30_days) - sum(r.risk_probability))
+           / nullif(sqrt(sum(r.risk_probability * (1 - r.risk_probability))), 0) AS z_score
+FROM current_admissions a JOIN risk r ON a.admission_id = r.admission_id
+WHERE a.readmitted_within_30_days IN (0, 1) AND r.risk_probability IS NOT NULL
+GROUP BY a.doctor_id
+"""

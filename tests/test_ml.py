@@ -1,11 +1,14 @@
-"""Training table, split, weights, models, bundle round trip and scoring."""
+"""Training table, split, weights, models, bundle round trip, scoring and its explanation."""
+
+from collections import Counter
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestat import domain
 from carestat.ml import features as fx
-from carestat.ml import roundtrip, scoring, training
+from carestat.ml import explanation, roundtrip, scoring, training
 from carestat.plans.cleaning import CleanTables
 from carestat.sources.tables import read_raw_tables, read_table
 from tests.conftest import assert_same_rows
@@ -145,3 +148,39 @@ def test_scaling_values_by_hand(spark):
     assert stats["age"] == (50.0, 22.36068, 22.36068)  # square root of 500
     assert stats["gender"] == (0.5, 0.5, 0.5)  # codes 0 and 1
     assert stats["length_of_stay"] == (4.0, 0.0, 1.0)  # a constant is not scaled
+
+
+def test_typical_values(run):
+    rows = run.features.select(*domain.FEATURES).collect()
+    expected = {}
+    for feature in domain.FEATURES:
+        values = [r[feature] for r in rows]
+        counts = Counter(values)
+        expected[feature] = median(values) if feature in explanation.MEASURES else min(
+            counts, key=lambda v: (-counts[v], v))
+    assert explanation.typical_values(run.features).asDict() == expected
+
+
+def test_explain_case_scores(spark, run, tmp_path, sf001):
+    scoring.save_bundle(run, str(tmp_path / "bundle"))
+    bundle = scoring.load_bundle(spark, str(tmp_path / "bundle"))
+    cases, departments = read_table(spark, sf001, "scoring_cases"), read_table(spark, sf001, "departments")
+    effects = explanation.explain_case_scores(bundle, cases, departments, run.features).collect()
+    scores = {r.case_id: r.probability for r in scoring.score_cases(bundle, cases, departments).where("status = 'scored'").collect()}
+    assert Counter((r.case_id, r.feature) for r in effects) == Counter((c, f) for c in scores for f in domain.FEATURES)
+
+    typical = explanation.typical_values(run.features)
+    names = {r.department_id: r.department_name for r in departments.collect()}
+    found = {(r.case_id, r.feature): r.effect for r in effects}
+    for feature in domain.FEATURES:  # the same change made to the submitted cases
+        column, value = ("department_name", names[typical.department_id]) if feature == "department_id" else (feature, typical[feature])
+        changed = cases.withColumn(column, F.lit(value))
+        for r in scoring.score_cases(bundle, changed, departments).where("status = 'scored'").collect():
+            if r.case_id in scores:
+                assert found[r.case_id, feature] == pytest.approx(scores[r.case_id] - r.probability, abs=1e-12)
+        for r in cases.where(F.col(column) == F.lit(value)).collect():
+            assert found.get((r.case_id, feature), 0) == 0
+    by_case = {}
+    for r in effects:
+        by_case.setdefault(r.case_id, []).append((-abs(r.effect), r.feature, r["rank"]))
+    assert all([rank for *_, rank in sorted(found)] == list(range(1, 10)) for found in by_case.values())

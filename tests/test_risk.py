@@ -5,8 +5,8 @@ import pytest
 from carestat.operators.metrics import classification_report, confusion_matrix, roc_auc
 from carestat.plans import risk
 from carestat.plans.cleaning import clean_admissions
-from carestat.sources.tables import read_raw_tables
-from tests.conftest import assert_same_rows
+from carestat.sources.tables import read_raw_tables, read_table
+from tests.conftest import assert_same_rows, sf_dir
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,10 @@ def test_auc_matches_brute_force(spark):
 def test_auc_single_class_is_null(spark):
     df = spark.createDataFrame([(1, 0.2), (1, 0.4)], "label int, p double")
     assert roc_auc(df, "label", "p").collect()[0].roc_auc is None
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_doctor_readmission_ratio(spark, name):
+    folder = sf_dir(name)
+    ratios = risk.doctor_readmission_ratio(read_table(spark, folder, "admissions"), read_table(spark, folder, "patients"))
+    assert_same_rows(ratios, risk.DOCTOR_READMISSION_RATIO_SQL, folder)
