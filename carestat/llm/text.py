@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -55,12 +56,27 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+@contextmanager
+def batch_rows(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Let Spark send at most ``most`` rows at once to Python workers; the session's own setting returns afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if most and not 0 < int(before) <= most:
+        spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stored(df: DataFrame, job: str, most_rows: int | None = None) -> DataFrame:
     """Write the frame to a new folder of the shared storage and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor. ``most_rows``
+    bounds the batches that Python workers get, for rows of long texts.
     """
     spark: SparkSession = df.sparkSession
     path = job_dir(spark, job)
-    df.write.parquet(path)
+    with batch_rows(spark, most_rows):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
