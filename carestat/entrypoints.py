@@ -176,9 +176,7 @@ def key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat export as a headed CSV file set and return its rows."""
-    clean = _clean(spark, data_dir)
-    charts.export_bi_flat_csv(clean, job_dir(spark, "bi_flat_export"))
-    return charts.bi_flat_export(clean)
+    return charts.store_bi_flat(_clean(spark, data_dir), job_dir(spark, "bi_flat_export"))
 
 
 def deidentified_export(spark: SparkSession, data_dir: str) -> DataFrame:

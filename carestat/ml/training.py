@@ -31,7 +31,8 @@ from carestat.domain import FEATURES, LABEL
 from carestat.ml import features as fx
 from carestat.operators.metrics import binary_metrics_from_confusion, confusion_matrix, roc_auc
 from carestat.plans.cleaning import CleanTables
-from carestat.session import shared_dir
+from carestat.session import job_dir, shared_dir
+from carestat.sources.store import write_version
 
 TREE_SEED = 42
 FOREST_TREES = 200
@@ -146,8 +147,15 @@ def train_readmission_models(t: CleanTables) -> TrainingRun:
     with ThreadPoolExecutor(max_workers=3) as pool:
         bundles = dict(zip(domain.MODELS, pool.map(lambda name: fit_model(name, data), domain.MODELS)))
     data.rows.unpersist()
-    scores = {name: _scores(b, codes, test).persist(StorageLevel.MEMORY_AND_DISK) for name, b in bundles.items()}
-    with ThreadPoolExecutor(max_workers=len(scores)) as pool:
+    # stored, not cached: the scores are read again for as long as the run is used
+    scored = job_dir(spark, "test-scores")
+
+    def score(name: str) -> DataFrame:
+        rows = _scores(bundles[name], codes, test)
+        return spark.read.schema(rows.schema).parquet(write_version(rows, f"{scored}/{domain.MODELS.index(name)}", 0))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        scores = dict(zip(domain.MODELS, pool.map(score, domain.MODELS)))
         metric_rows = list(pool.map(lambda item: _metrics_row(*item).first(), scores.items()))
     schema = _metrics_row(domain.LOGISTIC_REGRESSION, scores[domain.LOGISTIC_REGRESSION]).schema
     ranked = sorted(metric_rows, key=lambda r: (r["ROC-AUC"] is None, -(r["ROC-AUC"] or 0.0), r["Model"]))

@@ -152,3 +152,13 @@ def test_bi_flat_csv_export(spark, clean, tmp_path):
     back = spark.read.option("header", True).csv(second)
     assert back.columns == charts.bi_flat_export(clean).columns
     assert back.count() == charts.bi_flat_export(clean).count()
+
+
+def test_stored_flat_rows_equal_the_export_and_its_files(spark, clean, tmp_path):
+    from carestat.sources.csv import latest_csv
+    root = str(tmp_path / "flat")
+    rows, plain = charts.store_bi_flat(clean, root), charts.bi_flat_export(clean)
+    assert rows.schema.simpleString() == plain.schema.simpleString()
+    assert rows.exceptAll(plain).count() == plain.exceptAll(rows).count() == 0
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert spark.read.option("header", True).csv(latest_csv(spark, f"{root}/csv")).count() == rows.count()
