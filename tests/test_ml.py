@@ -1,5 +1,6 @@
 """Training table, split, weights, models, bundle round trip, scoring and its explanation."""
 
+import dataclasses
 from collections import Counter
 from statistics import median
 
@@ -184,3 +185,32 @@ def test_explain_case_scores(spark, run, tmp_path, sf001):
     for r in effects:
         by_case.setdefault(r.case_id, []).append((-abs(r.effect), r.feature, r["rank"]))
     assert all([rank for *_, rank in sorted(found)] == list(range(1, 10)) for found in by_case.values())
+
+
+@pytest.mark.parametrize("rows, trees", [(0, 200), (200_000, 200), (700_000, 50), (20_000_000, 20), (10**9, 20)])
+def test_forest_groups_shrink_as_rows_grow(rows, trees):
+    assert training.trees_at_once(rows) == trees
+
+
+def test_forest_grown_in_groups(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "ROW_TREES", 1)
+    monkeypatch.setattr(training, "FOREST_TREES", 60)  # three groups
+    train = run.split.where("split = 'train'").drop("split")
+    data = training.prepare_rows(train, run.codes)
+    model = training.fit_model(domain.RANDOM_FOREST, data, max_depth=3)
+    groups = training.classifiers(model)
+    assert [group.getNumTrees for group in groups] == [20, 20, 20]
+    assert len({tree.toDebugString.split("\n", 1)[1] for group in groups for tree in group.trees}) > 40  # groups differ
+
+    test = run.split.where("split = 'test'").select("admission_id", *domain.FEATURES).limit(20)
+    model.write().save(str(tmp_path / "forest"))
+    loaded = training.PipelineModel.load(str(tmp_path / "forest"))
+    found = {r.admission_id: r.probability for r in training.predict(loaded, run.codes, test).collect()}
+    assembled = training.VectorAssembler(inputCols=[f"f_{c}" for c in domain.FEATURES], outputCol="features").transform(
+        fx.encode(test, run.codes)).select("admission_id", "features").collect()
+    trees = [tree for group in groups for tree in group.trees]
+    for r in assembled:
+        assert found[r.admission_id] == pytest.approx(sum(t.predictProbability(r.features)[1] for t in trees) / 60, abs=1e-9)
+
+    run = dataclasses.replace(run, bundles={domain.RANDOM_FOREST: model})
+    assert sum(r.importance for r in training.feature_importance(run).collect()) == pytest.approx(1.0)
