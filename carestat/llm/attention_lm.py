@@ -4,7 +4,7 @@ Texts are subword ids. Each id belongs to a class of ids that stand in like
 places; attention over the ids before it predicts the class, and counts over all
 training texts give the id's share of its class. A word's probability is a
 mixture of the product over its ids and of its frequency in the training texts.
-Attention learns in Spark tasks from windows of every training text; the
+Attention learns in Spark tasks from all windows of every training text; the
 tasks' models are averaged after each round.
 Long texts are read in overlapping windows, each id being scored once, with at
 least ``WINDOW - STRIDE`` ids before it. Beside the model's score stands that of a
@@ -36,9 +36,8 @@ NEIGHBOURS = 128  # frequent ids whose places beside an id tell its class
 ROWS, WIDTH = 1024, 24  # ids told apart as context, and the length of queries, keys and values
 END = 49_408  # closes each text and stands before it
 VOCABULARY = END + 1
-EVERY = 16  # one in so many windows of a text trains attention, and at least one
 ROUNDS = 3  # of training in tasks and averaging; each window is used in one
-TASK_WINDOWS = 60_000
+TASK_WINDOWS = 500_000
 COMMON = 0.3  # weight of the words' frequencies in the mixture
 BATCH_ROWS = 1000  # sent to a worker at once, as each row holds a text, its ids and their sizes
 SCORED_TEXTS = 16  # read at once; their words are Python objects
@@ -199,45 +198,59 @@ def id_classes(profile: np.ndarray, counts: np.ndarray, rounds: int = 15) -> np.
 
 
 def training_windows(ids: np.ndarray) -> np.ndarray:
-    """One in ``EVERY`` of a text's windows, spread over its whole length from a place that the text decides."""
+    """All windows of a text, each with the id after it."""
     number = -(-(len(ids) + 1) // STRIDE)
     line = np.full(WINDOW + 1 + number * STRIDE, END, np.uint16)
     before = WINDOW - STRIDE + 1
     line[before:before + len(ids)] = ids
-    first = crc32(ids.tobytes()) % min(EVERY, number)
-    return np.lib.stride_tricks.sliding_window_view(line, WINDOW + 1)[:number * STRIDE:STRIDE][first::EVERY]
+    return np.lib.stride_tricks.sliding_window_view(line, WINDOW + 1)[:number * STRIDE:STRIDE]
 
 
-def neighbour_counts(windows: DataFrame, rank: np.ndarray) -> np.ndarray:
-    """By id: how often each frequent id stands before and after it in the training windows."""
+def round_windows(ids: np.ndarray, number: int) -> np.ndarray:
+    """The text's windows that train in one round; the text decides which round has its first."""
+    return training_windows(ids)[(number + crc32(ids.tobytes())) % ROUNDS::ROUNDS]
+
+
+def neighbour_counts(train: DataFrame, rank: np.ndarray) -> np.ndarray:
+    """By id: how often each frequent id stands before and after it in the training texts."""
     near = np.minimum(rank, NEIGHBOURS - 1)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(VOCABULARY * 2 * NEIGHBOURS, np.uint32)
+        end = np.array([END], np.uint16)
         for batch in batches:
-            for block in batch.column("windows"):
-                line = np.frombuffer(block.as_buffer(), np.uint16).reshape(-1, WINDOW + 1).astype(np.int64)
-                a, b = line[:, :-1].ravel(), line[:, 1:].ravel()
+            for at in range(0, batch.num_rows, SCORED_TEXTS):
+                texts = [np.frombuffer(ids, np.uint16) for ids in batch.column("ids").slice(at, SCORED_TEXTS).to_pylist()]
+                line = np.concatenate([end, *(part for ids in texts for part in (ids, end))]).astype(np.int64)
+                a, b = line[:-1], line[1:]
                 cells, n = np.unique(np.concatenate([2 * b * NEIGHBOURS + near[a], (2 * a + 1) * NEIGHBOURS + near[b]]),
                                      return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+                total[cells] += n.astype(np.uint32)
+        found = np.flatnonzero(total)
+        for at in range(0, len(found), 100_000):
+            cells = found[at:at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells].astype(np.int64))], ["cell", "n"])
 
-    found = windows.select("windows").mapInArrow(pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = train.mapInArrow(pairs, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     profile = np.zeros(VOCABULARY * 2 * NEIGHBOURS, np.float32)
     profile[found.column("cell").to_numpy()] = found.column("n").to_numpy()
     return profile.reshape(VOCABULARY, 2 * NEIGHBOURS)
 
 
-def train_round(model: Attention, windows: DataFrame, row: np.ndarray, kind: np.ndarray, rate: float) -> Attention:
-    """Train the model in each task on the task's windows; average the results, weighted by windows."""
+def train_round(model: Attention, train: DataFrame, number: int, row: np.ndarray, kind: np.ndarray, rate: float) -> Attention:
+    """Train the model in each task on the round's windows of its texts; average the results, weighted by windows."""
+    row, kind = row.astype(np.int16), kind.astype(np.int16)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = sorted(block for batch in batches for block in batch.column("windows").to_pylist())
+        blocks = sorted(round_windows(np.frombuffer(ids, np.uint16), number).tobytes()
+                        for batch in batches for ids in batch.column("ids").to_pylist())
         line = np.frombuffer(b"".join(blocks), np.uint16).reshape(-1, WINDOW + 1)
         if len(line):
             flat = train_attention(model, row[line[:, :-1]], kind[line[:, 1:]], rate=rate).flat().astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * len(line)),
                                               pa.array(np.full(len(flat), len(line)))], ["cell", "total", "n"])
 
-    trained = windows.select("windows").mapInArrow(run, "cell long, total double, n long").groupBy("cell").agg(
+    trained = train.mapInArrow(run, "cell long, total double, n long").groupBy("cell").agg(
         (F.sum("total") / F.sum("n")).alias("value")).toArrow()
     flat = model.flat()
     flat[trained.column("cell").to_numpy()] = trained.column("value").to_numpy()
@@ -245,7 +258,7 @@ def train_round(model: Attention, windows: DataFrame, row: np.ndarray, kind: np.
 
 
 def fit_language_model(texts: DataFrame, learn: Column) -> LanguageModel:
-    """Count ids over all training texts and train attention on windows of each of them.
+    """Count ids over all training texts and train attention on all their windows.
 
     ``texts`` holds text and ``ids``. The driver gets tables by id and the
     averaged model, whose sizes do not depend on the number of texts.
@@ -259,26 +272,18 @@ def fit_language_model(texts: DataFrame, learn: Column) -> LanguageModel:
         found = np.flatnonzero(counts)
         return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [training_windows(np.frombuffer(ids, np.uint16)) for ids in batch.column("ids").to_pylist()]
-        found = np.concatenate(parts)
-        return pa.RecordBatch.from_arrays([pa.array(range(ROUNDS), pa.int32()), pa.array(
-            [found[r::ROUNDS].tobytes() for r in range(ROUNDS)], pa.binary())], ["round", "windows"])
-
     counts = np.zeros(VOCABULARY)
     for i, n in map_batches(train, tally, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
         counts[i] = n
     rank = np.empty(VOCABULARY, np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(VOCABULARY)
-    windows = stored(map_batches(train, cut, "round int, windows binary"), "lm-windows")
-    size = windows.agg(F.coalesce(F.sum(F.octet_length("windows").cast("long")), F.lit(0))).first()[0]
-    windows = windows.coalesce(size // (2 * (WINDOW + 1) * TASK_WINDOWS) + 1)
-    kind, row = id_classes(neighbour_counts(windows, rank), counts), np.minimum(rank, ROWS - 1)
+    train = train.coalesce(int(counts.sum()) // (STRIDE * TASK_WINDOWS) + 1)
+    kind, row = id_classes(neighbour_counts(train, rank), counts), np.minimum(rank, ROWS - 1)
     smooth = counts + 0.1
     classes = np.bincount(kind, smooth, CLASSES)
     model = Attention.initial(classes + 1)
     for r in range(ROUNDS):
-        model = train_round(model, windows.where(F.col("round") == r), row, kind, 0.05 / (r + 1))
+        model = train_round(model, train, r, row, kind, 0.05 / (r + 1))
     return LanguageModel(model, row, kind, np.log(smooth / classes[kind]))
 
 

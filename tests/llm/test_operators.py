@@ -235,11 +235,14 @@ def test_every_text_trains_attention_along_its_whole_length():
         ids = np.arange(length, dtype=np.uint16)
         windows = attention_lm.training_windows(ids)
         possible = -(-(length + 1) // attention_lm.STRIDE)
-        assert max(possible // attention_lm.EVERY, 1) <= len(windows) <= -(-possible // attention_lm.EVERY)
+        assert len(windows) == possible
+        rounds = [w for r in range(attention_lm.ROUNDS) for w in attention_lm.round_windows(ids, r).tolist()]
+        assert sorted(rounds) == sorted(windows.tolist())  # each window trains in one round
+        assert {i for w in windows.tolist() for i in w[1:]} == {*ids.tolist(), attention_lm.END}  # every id is learned
         line = [attention_lm.END] * (attention_lm.WINDOW + 1) + ids.tolist() + [attention_lm.END] * (attention_lm.WINDOW + 1)
         pieces = {tuple(line[i:i + attention_lm.WINDOW + 1]) for i in range(len(line) - attention_lm.WINDOW)}
         assert all(tuple(w) in pieces for w in windows.tolist())
-    assert windows.max(where=windows < attention_lm.END, initial=0) > 40_000 - attention_lm.STRIDE * (attention_lm.EVERY + 1)
+    assert windows.max(where=windows < attention_lm.END, initial=0) > 40_000 - attention_lm.STRIDE
 
 
 def test_baseline_matches_plain_version(docs):
