@@ -192,6 +192,16 @@ def test_forest_groups_shrink_as_rows_grow(rows, trees):
     assert training.trees_at_once(rows) == trees
 
 
+def test_prepared_rows_hold_what_models_read_in_equal_parts_for_each_core(spark, run):
+    cores = spark.sparkContext.defaultParallelism
+    train = run.split.where("split = 'train'").drop("split").repartition(cores + 1)
+    rows = training.prepare_rows(train, run.codes).rows
+    assert rows.rdd.getNumPartitions() == 2 * cores
+    assert rows.columns == [domain.LABEL, "weight", *[f"f_{c}" for c in domain.FEATURES]]
+    assert rows.count() == train.count()
+    rows.unpersist()
+
+
 def test_forest_grown_in_groups(spark, run, tmp_path, monkeypatch):
     monkeypatch.setattr(training, "ROW_TREES", 1)
     monkeypatch.setattr(training, "FOREST_TREES", 60)  # three groups
