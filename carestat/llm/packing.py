@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from carestat.llm.text import column_bytes, map_batches, stored
 
 END_ID = 0
+LETTERS, MARKS = "abcdefghijklmnopqrstuvwxyz", ".,;:!?$%&#*()[]\""
 # Pieces of one length are ranked in this many parts, so that a length shared
 # by a large part of all documents does not meet in one task.
 RANK_PARTS = 64
@@ -31,17 +32,31 @@ class WordIds(dict):
 
     The tokenizer drops white space and never merges across it, so a text's ids
     are those of its words. The memory is emptied when it holds ``limit`` words.
+    If it also leaves plain letters as they are and splits them from the marks
+    after them, such words skip its other rules, and are kept without marks.
     """
 
     def __init__(self, path: str, limit: int = 500_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._limit = limit
+        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self._plain = (splitter is not None
+                       and [part for part, _ in splitter.pre_tokenize_str(LETTERS + MARKS)] == [LETTERS, MARKS]
+                       and self._tokenizer.encode(LETTERS + MARKS, add_special_tokens=False).ids
+                       == [token.id for part in (LETTERS, MARKS) for token in self._model.tokenize(part)])
 
     def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS.encode())
+        plain = self._plain and letters.isalpha()
+        if plain and letters != word:
+            return self[letters] + self[word[len(letters):]]
         if len(self) >= self._limit:
             self.clear()
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        if plain:
+            ids = [token.id for token in self._model.tokenize(word.decode())]
+        else:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
         self[word] = packed = np.array(ids, "<u4").tobytes()
         return packed
 

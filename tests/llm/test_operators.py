@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from carestat.llm import (attention_lm, byte_bpe, packing, quality, simhash, substrings, syncmers, toxicity,
                           url_filter, warc)
@@ -56,6 +56,21 @@ def odd(spark):
 
 
 
+def test_word_memory_keeps_plain_words_without_their_marks(tmp_path):
+    text = "Stay, stay. (stay) don't 'tis it's, x1, na\u00efve, stay's... $$$ stay$$$ _stay_ stay\"'s"
+    path = packing.default_tokenizer()
+    memory = packing.WordIds(path)
+    assert np.frombuffer(memory.encode(text.encode()), "<u4").tolist() == Tokenizer.from_file(path).encode(
+        text, add_special_tokens=False).ids
+    assert b"stay" in memory and b"stay," not in memory
+
+    # a tokenizer that joins a word and its mark in one token keeps doing so
+    joining = Tokenizer(models.BPE({c: i for i, c in enumerate([*packing.LETTERS, *packing.MARKS, "a."])}, [("a", ".")]))
+    joining.save(str(tmp_path / "joining.json"))
+    memory = packing.WordIds(str(tmp_path / "joining.json"))
+    assert np.frombuffer(memory.encode(b"ba. a"), "<u4").tolist() == [1, joining.token_to_id("a."), 0]
+
+
 def test_packing_places_every_token_once(docs):
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
     rows = packing.pack_documents(docs, capacity=64, keep_ids=True).collect()
