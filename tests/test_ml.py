@@ -1,13 +1,15 @@
 """Training table, split, weights, models, bundle round trip, scoring and its explanation."""
 
 import dataclasses
+import time
 from collections import Counter
+from pathlib import Path
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from carestat import domain
+from carestat import domain, entrypoints
 from carestat.ml import features as fx
 from carestat.ml import explanation, roundtrip, scoring, training
 from carestat.plans.cleaning import CleanTables
@@ -192,6 +194,23 @@ def test_forest_groups_shrink_as_rows_grow(rows, trees):
     assert training.trees_at_once(rows) == trees
 
 
+@pytest.mark.parametrize("rows, models", [(0, 3), (2_000_000, 3), (3_000_000, 2), (20_000_000, 1)])
+def test_many_rows_are_fitted_one_model_at_a_time(rows, models):
+    assert training.fits_at_once(rows) == models
+
+
+def test_storing_the_training_table_leaves_no_shuffle_files(spark, tiny):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    shuffled = lambda: {path.name for folder in folders for path in Path(folder).rglob("shuffle_*")}
+    before = shuffled()
+    stored = entrypoints._stored_features(spark, tiny)
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert stored.count() > 0
+
+
 def test_prepared_rows_hold_what_models_read_in_equal_parts_for_each_core(spark, run):
     cores = spark.sparkContext.defaultParallelism
     train = run.split.where("split = 'train'").drop("split").repartition(cores + 1)
