@@ -146,3 +146,11 @@ def test_exact_median_of_doubles(spark, xs):
     else:
         assert got.n == len(present)
         assert got.m == pytest.approx(float(np.median(np.array(present))), rel=1e-12, abs=1e-300)
+
+
+def test_only_valid_rows_count_for_a_median(spark):
+    rows = spark.createDataFrame([("a", -1), ("a", 4), ("a", 8), ("a", None), ("b", -5)], "g string, x int")
+    valid = F.col("x") >= 0
+    assert exact_quantiles(rows, "x", [0.5], ["m"], valid=valid).first().asDict() == {"n": 2, "m": 6.0}
+    assert {r.g: r.m for r in exact_quantiles(rows, "x", [0.5], ["m"], ["g"], valid).collect()} == {"a": 6.0, "b": None}
+    assert exact_quantiles(rows.where("x < 0"), "x", [0.5], ["m"], valid=valid).first().m is None
