@@ -91,3 +91,12 @@ def test_hot_key_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_medians_share_the_shuffle_of_the_rows_they_repair(spark, raw):
+    whole = CleanTables.from_raw(raw, whole_rows=True)
+    for table, key in ((whole.patients, "name"), (whole.admissions, "admission_id")):
+        table.collect()
+        plan = plan_of(table).split("Initial Plan")[0]
+        assert len(re.findall(rf"[-:] Exchange hashpartitioning\({key}#", plan)) == 1
+        assert "ReusedExchange" in plan
