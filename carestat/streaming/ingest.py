@@ -2,23 +2,21 @@
 
 Both jobs read admission files from a folder as a stream; records can be
 resent unchanged or corrected later, arrive in any batch size, and may come
-a year late, so no watermark is used and nothing is dropped as late. Each
-keeps its per-admission state in Spark's checkpointed state store, so a stop
-at any point followed by a restart replays the unfinished micro-batch from
-the same offsets and the same state: no record is lost or applied twice.
-
-* ``ingest_current_admissions``: a streaming aggregation keeps the newest
-  version of every admission in the state store (JVM ``max_by``); each
-  micro-batch appends only the admissions it changed to a change log, as a
-  folder named by its batch id (a replayed batch writes an identical folder,
-  and readers take one per id). The current table is the newest row per
-  admission over the latest snapshot and the later changes; ``compact``
-  writes a new snapshot. Work per micro-batch grows with the batch, not
-  with the table.
-* ``stream_monthly_trend``: keeps the same change log. Each micro-batch joins
-  its changed admissions to their versions stored before it, takes those out
-  of their months and adds the new ones. Bills are summed as decimals fine
-  enough for every stored digit, so that a retraction cancels exactly.
+a year late, so no watermark is used and nothing is dropped as late. Progress
+is kept in a checkpoint, so a stop at any point followed by a restart replays the
+unfinished micro-batch from the same offsets: no record is lost or applied twice.
+
+* ``ingest_current_admissions``: each micro-batch appends the newest version of
+  its admissions to a change log, as a folder named by its batch id (a replayed
+  batch writes an identical folder, and readers take one per id). The current
+  table is the newest row per admission over the latest snapshot and the later
+  changes; ``compact`` writes a new snapshot. Nothing is held between
+  micro-batches, so their work grows with the batch, not with the table.
+* ``stream_monthly_trend``: keeps the newest version of every admission in the
+  state store, and the same change log. Each micro-batch joins its changed
+  admissions to their versions stored before it, takes those out of their months
+  and adds the new ones. Bills are summed as decimals fine enough for every
+  stored digit, so that a retraction cancels exactly.
 """
 
 from __future__ import annotations
@@ -29,7 +27,7 @@ from pyspark.sql import functions as F
 from carestat.functions.columns import year_month
 from carestat.operators.dedup import latest_per_key
 from carestat.plans.merge import KEY, VERSION
-from carestat.schemas import ADMISSION_COLUMNS, ADMISSIONS
+from carestat.schemas import ADMISSIONS
 from carestat.sources import store
 
 MONTHLY_COLUMNS = ["month", "admissions_count", "revenue"]
@@ -47,14 +45,10 @@ def admissions_stream(spark: SparkSession, source_dir: str, files_per_batch: int
     return reader.parquet(source_dir)
 
 
-def _run_newest(stream: DataFrame, handler, checkpoint: str) -> None:
-    """Pass each micro-batch's changed admissions, in their newest version, to ``handler``."""
-    rest = [c for c in ADMISSION_COLUMNS if c != KEY]
-    newest = (stream.groupBy(KEY)
-              .agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
-              .select(KEY, "_row.*"))
-    query = (newest.writeStream
-             .outputMode("update")
+def _run_batches(rows: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    """Pass each micro-batch of the files available now to ``handler``."""
+    query = (rows.writeStream
+             .outputMode(mode)
              .foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
@@ -62,7 +56,7 @@ def _run_newest(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-# Current versions: state store + change log + snapshots
+# Current versions: change log + snapshots
 
 
 def _changes(root: str) -> str:
@@ -74,8 +68,8 @@ def _snapshots(root: str) -> str:
 
 
 def append_changes(batch: DataFrame, batch_id: int, root: str) -> str:
-    """Sink of one micro-batch: its changed current rows, as change folder ``batch_id``."""
-    path = store.write_version(batch.select(*ADMISSION_COLUMNS), _changes(root), batch_id)
+    """Sink of one micro-batch: the newest rows of its admissions, as change folder ``batch_id``."""
+    path = store.write_version(batch, _changes(root), batch_id)
     if batch_id and batch_id % SNAPSHOT_EVERY == 0:
         compact(batch.sparkSession, root)
     return path
@@ -119,7 +113,7 @@ def ingest_current_admissions(spark: SparkSession, source_dir: str, root: str, c
     new files from the checkpoint. Returns the current table.
     """
     stream = admissions_stream(spark, source_dir, files_per_batch, file_glob)
-    _run_newest(stream, lambda df, batch_id: append_changes(df, batch_id, root), checkpoint)
+    _run_batches(stream, lambda df, batch_id: append_changes(latest_per_key(df, KEY, VERSION), batch_id, root), checkpoint)
     return current_table(spark, root)
 
 
@@ -142,7 +136,7 @@ def _month_totals(rows: DataFrame, retract: bool = False) -> DataFrame:
 def fold_months(batch: DataFrame, batch_id: int, root: str) -> None:
     """Sink of one micro-batch: store its changes and update the month table (version batch_id + 1)."""
     spark, version = batch.sparkSession, batch_id + 1
-    changed = spark.read.schema(ADMISSIONS).parquet(append_changes(batch, batch_id, root))
+    changed = spark.read.schema(batch.schema).parquet(append_changes(batch, batch_id, root))
     replaced = current_table(spark, root, before=batch_id, only=changed)
     base = store.latest_version(spark, _months(root), below=version)
     previous = (spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, _months(root), base))
@@ -168,8 +162,11 @@ def stream_monthly_trend(spark: SparkSession, source_dir: str, root: str, checkp
                          files_per_batch: int | None = None,
                          file_glob: str = "*.parquet") -> DataFrame:
     """Keep monthly admission counts and revenue of the current versions up to date."""
-    stream = admissions_stream(spark, source_dir, files_per_batch, file_glob)
-    _run_newest(stream, lambda df, batch_id: fold_months(df, batch_id, root), checkpoint)
+    rest = [c for c in ADMISSIONS.names if c != KEY]
+    newest = (admissions_stream(spark, source_dir, files_per_batch, file_glob).groupBy(KEY)
+              .agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
+              .select(KEY, "_row.*"))
+    _run_batches(newest, lambda df, batch_id: fold_months(df, batch_id, root), checkpoint, mode="update")
     return monthly_table(spark, root)
 
 

@@ -98,3 +98,30 @@ def test_monthly_trend_stream(spark, admissions, tmp_path):
         assert (got_rows[month][1] is None) == (rev is None)
         if rev is not None:
             assert got_rows[month][1] == pytest.approx(rev, rel=1e-12)
+
+
+def _versions(spark, rows):
+    """Admissions made up for the tests: (id, day of admission, bill, hour recorded)."""
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    found = [dict.fromkeys(ADMISSIONS.names) | {
+        "admission_id": i, "patient_id": 1, "doctor_id": 1, "admission_date": day, "billing_amount": bill,
+        "recorded_at": start + dt.timedelta(hours=hour)} for i, day, bill, hour in rows]
+    return spark.createDataFrame([tuple(r[c] for c in ADMISSIONS.names) for r in found], ADMISSIONS)
+
+
+JANUARY, MARCH = dt.date(2024, 1, 5), dt.date(2024, 3, 5)
+BATCHES = [
+    [(1, JANUARY, 10.0, 1), (2, JANUARY, 20.0, 5), (3, JANUARY, None, 1)],
+    [(1, MARCH, 11.0, 2), (2, MARCH, 99.0, 4), (4, MARCH, 5.0, 9), (4, MARCH, 4.0, 8)],  # moved, outdated, twice at once
+    [(1, MARCH, 11.0, 2), (4, MARCH, 5.0, 9)],  # sent again
+]
+
+
+def test_ingest_holds_nothing_between_batches(spark, tmp_path):
+    feed, root, ckpt = str(tmp_path / "feed"), str(tmp_path / "cur"), tmp_path / "ckpt"
+    for batch in BATCHES:
+        _versions(spark, batch).coalesce(1).write.mode("append").parquet(feed)
+        got = ingest.ingest_current_admissions(spark, feed, root, str(ckpt))
+    assert {(r.admission_id, r.admission_date, r.billing_amount) for r in got.collect()} == {
+        (1, MARCH, 11.0), (2, JANUARY, 20.0), (3, JANUARY, None), (4, MARCH, 5.0)}
+    assert not (ckpt / "state").exists()
