@@ -12,11 +12,11 @@ unfinished micro-batch from the same offsets: no record is lost or applied twice
   table is the newest row per admission over the latest snapshot and the later
   changes; ``compact`` writes a new snapshot. Nothing is held between
   micro-batches, so their work grows with the batch, not with the table.
-* ``stream_monthly_trend``: keeps the newest version of every admission in the
-  state store, and the same change log. Each micro-batch joins its changed
-  admissions to their versions stored before it, takes those out of their months
-  and adds the new ones. Bills are summed as decimals fine enough for every
-  stored digit, so that a retraction cancels exactly.
+* ``stream_monthly_trend``: keeps such a log of dates and bills. The state store
+  counts how often each admission was seen; those seen before are looked up in
+  the log, and their earlier versions are taken out of their months before the
+  new ones are added. Bills are summed as decimals fine enough for every stored
+  digit, so that a retraction cancels exactly.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from carestat.functions.columns import year_month
 from carestat.operators.dedup import latest_per_key
+from carestat.operators.lookup import broadcast_if_small
 from carestat.plans.merge import KEY, VERSION
 from carestat.schemas import ADMISSIONS
 from carestat.sources import store
@@ -80,7 +81,7 @@ def current_table(spark: SparkSession, root: str, before: int | None = None,
     """The current version of every admission: newest row per id over snapshot and changes.
 
     ``before`` gives the table as it was before that micro-batch, ``only``
-    limits it to the admissions of another frame.
+    limits it to the admissions of another, stored frame.
     """
     snapshot = store.latest_version(spark, _snapshots(root), below=before)
     parts = []
@@ -93,7 +94,7 @@ def current_table(spark: SparkSession, root: str, before: int | None = None,
         return spark.createDataFrame([], ADMISSIONS)
     rows = spark.read.schema(ADMISSIONS).parquet(*parts)
     if only is not None:
-        rows = rows.join(only.select(KEY), KEY, "left_semi")
+        rows = rows.join(broadcast_if_small(only.select(KEY)), KEY, "left_semi")
     return latest_per_key(rows, KEY, VERSION)
 
 
@@ -137,7 +138,8 @@ def fold_months(batch: DataFrame, batch_id: int, root: str) -> None:
     """Sink of one micro-batch: store its changes and update the month table (version batch_id + 1)."""
     spark, version = batch.sparkSession, batch_id + 1
     changed = spark.read.schema(batch.schema).parquet(append_changes(batch, batch_id, root))
-    replaced = current_table(spark, root, before=batch_id, only=changed)
+    # an admission seen for the first time has no earlier version to take out
+    replaced = current_table(spark, root, before=batch_id, only=changed.where(F.col("times_seen") > 1))
     base = store.latest_version(spark, _months(root), below=version)
     previous = (spark.read.schema(_MONTH_STATE).parquet(store.version_path(spark, _months(root), base))
                 if base is not None else spark.createDataFrame([], _MONTH_STATE))
@@ -162,10 +164,10 @@ def stream_monthly_trend(spark: SparkSession, source_dir: str, root: str, checkp
                          files_per_batch: int | None = None,
                          file_glob: str = "*.parquet") -> DataFrame:
     """Keep monthly admission counts and revenue of the current versions up to date."""
-    rest = [c for c in ADMISSIONS.names if c != KEY]
     newest = (admissions_stream(spark, source_dir, files_per_batch, file_glob).groupBy(KEY)
-              .agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
-              .select(KEY, "_row.*"))
+              .agg(F.max_by(F.struct("admission_date", "billing_amount", VERSION), VERSION).alias("_row"),
+                   F.count(F.lit(1)).alias("times_seen"))
+              .select(KEY, "_row.*", "times_seen"))
     _run_batches(newest, lambda df, batch_id: fold_months(df, batch_id, root), checkpoint, mode="update")
     return monthly_table(spark, root)
 

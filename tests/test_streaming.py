@@ -125,3 +125,20 @@ def test_ingest_holds_nothing_between_batches(spark, tmp_path):
     assert {(r.admission_id, r.admission_date, r.billing_amount) for r in got.collect()} == {
         (1, MARCH, 11.0), (2, JANUARY, 20.0), (3, JANUARY, None), (4, MARCH, 5.0)}
     assert not (ckpt / "state").exists()
+
+
+def test_months_look_up_only_admissions_seen_before(spark, tmp_path, monkeypatch):
+    looked_up = []
+    table = ingest.current_table
+
+    def current_table(*args, only, **options):
+        looked_up.append({r.admission_id for r in only.collect()})
+        return table(*args, only=only, **options)
+
+    monkeypatch.setattr(ingest, "current_table", current_table)
+    feed, root, ckpt = (str(tmp_path / name) for name in ("feed", "months", "ckpt"))
+    for batch in BATCHES:
+        _versions(spark, batch).coalesce(1).write.mode("append").parquet(feed)
+        got = ingest.stream_monthly_trend(spark, feed, root, ckpt)
+    assert [tuple(r) for r in got.collect()] == [("2024-01", 2, 20.0), ("2024-03", 2, 16.0)]
+    assert looked_up == [set(), {1, 2, 4}, {1, 4}]
